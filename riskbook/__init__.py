@@ -14,3 +14,19 @@ prune, push down and pipeline the work.
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Send this package's functions to Python workers by value, so tasks that
+    run library code (``mapInPandas`` kernels) work on executors where the
+    package is not installed."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -26,6 +26,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 100_000
+# Above this many bracketed values in all, order statistics are picked by a
+# distributed running sum instead of on the driver.
+DRIVER_PICK_LIMIT = 200_000
 
 
 def _bracket_probs(p: float, accuracy: int) -> tuple[float, float]:
@@ -33,26 +36,31 @@ def _bracket_probs(p: float, accuracy: int) -> tuple[float, float]:
     return max(0.0, p - margin), min(1.0, p + margin)
 
 
-def exact_quantiles(df: DataFrame, columns, probs, accuracy: int = DEFAULT_ACCURACY) -> dict:
+def exact_quantiles(df: DataFrame, columns, probs, accuracy: int = DEFAULT_ACCURACY,
+                    extra_aggs: dict | None = None) -> dict:
     """Exact linear-interpolation quantiles of several columns.
 
-    Returns ``{(column, p): value}`` plus ``{(column, 'count'): n}``; a column
-    without values gives None for every p. The result is small (columns x
+    Returns ``{(column, p): value}`` plus ``{(column, 'count'): n}`` and
+    ``{'rows': total rows}``; a column without values gives None for every p.
+    ``extra_aggs`` (name -> aggregate Column) ride along in the first pass and
+    come back under their names. The result is small (columns x
     probabilities) and is meant to feed later expressions as literals.
     """
     columns = list(columns)
     probs = [float(p) for p in probs]
-    if not columns:
-        return {}
+    extra_aggs = extra_aggs or {}
     sketch_probs = sorted({b for p in probs for b in _bracket_probs(p, accuracy)})
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    aggs += [agg.alias(f"__x_{name}") for name, agg in extra_aggs.items()]
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
                  F.percentile_approx(x, sketch_probs, accuracy).alias(f"s{i}")]
     first = df.agg(*aggs).first()
 
-    result: dict = {}
+    result: dict = {"rows": first["__rows"]}
+    for name in extra_aggs:
+        result[name] = first[f"__x_{name}"]
     targets = []  # (target id, column index, lower rank, upper rank, bracket lo, bracket hi)
     for i, c in enumerate(columns):
         n = first[f"n{i}"]
@@ -71,7 +79,11 @@ def exact_quantiles(df: DataFrame, columns, probs, accuracy: int = DEFAULT_ACCUR
             targets.append([len(targets), i, p, lo_rank, hi_rank, pos, b_lo, b_hi])
 
     if targets:
-        picked = _pick_ranks(df, columns, targets)
+        # Each bracket spans at most about 8 n / accuracy ranks, so this bounds
+        # the distinct values the second pass can return.
+        bound = sum(8 * first[f"n{t[1]}"] / accuracy + 2 for t in targets)
+        pick = _pick_on_driver if bound <= DRIVER_PICK_LIMIT else _pick_ranks
+        picked = pick(df, columns, targets)
         failed = [t for t in targets if t[0] not in picked]
         if failed:
             # The sketch bound did not hold for these (possible only for tiny
@@ -87,8 +99,9 @@ def exact_quantiles(df: DataFrame, columns, probs, accuracy: int = DEFAULT_ACCUR
     return result
 
 
-def _pick_ranks(df: DataFrame, columns, targets) -> dict:
-    """For each target, the values at its lower and upper rank, if bracketed."""
+def _bracket_counts(df: DataFrame, columns, targets) -> DataFrame:
+    """(t, v, c): per target, counts of each value inside its bracket, and one
+    row with v null counting the values below it. Ties collapse map-side."""
     items = []
     for tid, i, _p, _lr, _hr, _pos, b_lo, b_hi in targets:
         x = F.col(columns[i]).cast("double")
@@ -97,7 +110,36 @@ def _pick_ranks(df: DataFrame, columns, targets) -> dict:
              .when(x <= F.lit(b_hi), F.struct(F.lit(tid).alias("t"), x.alias("v"))))
     kept = (df.select(F.explode(F.filter(F.array(*items), lambda s: s.isNotNull())).alias("s"))
               .select("s.t", "s.v"))
-    counts = kept.groupBy("t", "v").agg(F.count(F.lit(1)).alias("c"))
+    return kept.groupBy("t", "v").agg(F.count(F.lit(1)).alias("c"))
+
+
+def _pick_on_driver(df: DataFrame, columns, targets) -> dict:
+    """Order statistics from the bracketed counts, collected (their number is bounded)."""
+    rows = _bracket_counts(df, columns, targets).collect()
+    by_target: dict = {}
+    for r in rows:
+        by_target.setdefault(r.t, []).append((r.v, r.c))
+    found = {}
+    for tid, _i, _p, lo_rank, hi_rank, _pos, _b_lo, _b_hi in targets:
+        vals = by_target.get(tid, [])
+        below = sum(c for v, c in vals if v is None)
+        cum = below
+        got = [None, None]
+        for v, c in sorted((v, c) for v, c in vals if v is not None):
+            if got[0] is None and cum <= lo_rank < cum + c:
+                got[0] = v
+            if got[1] is None and cum <= hi_rank < cum + c:
+                got[1] = v
+            cum += c
+        if below <= lo_rank and got[0] is not None and got[1] is not None:
+            found[tid] = tuple(got)
+    return found
+
+
+def _pick_ranks(df: DataFrame, columns, targets) -> dict:
+    """For each target, the values at its lower and upper rank, if bracketed,
+    picked by a running sum partitioned by target."""
+    counts = _bracket_counts(df, columns, targets)
     ranks = df.sparkSession.createDataFrame(
         [(t[0], t[3], t[4]) for t in targets], "t int, lo_rank long, hi_rank long")
     w = Window.partitionBy("t").orderBy(F.col("v").asc_nulls_first()).rowsBetween(
