@@ -44,14 +44,16 @@ def strip_ws(c) -> Column:
 
 def clean_text(c) -> Column:
     """Missing spellings to null, strip whitespace, and empty text to null."""
-    s = strip_ws(na_to_null(c))
-    return F.when(s != "", s)
+    return F.nullif(strip_ws(na_to_null(c)), F.lit(""))
 
 
 def parse_number(c) -> Column:
-    """Read cleaned text as a double; anything not a plain number is null."""
-    s = clean_text(c)
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    """Read cleaned text as a double; anything not a plain number is null.
+
+    The whole-value pattern match returns the text itself or the empty
+    string, which the cast turns into null; each input is evaluated once.
+    """
+    return F.regexp_extract(strip_ws(na_to_null(c)), NUMBER_PATTERN, 0).try_cast("double")
 
 
 def canonical_id(c) -> Column:
@@ -61,9 +63,7 @@ def canonical_id(c) -> Column:
 
 def is_unreadable_number(c) -> Column:
     """True when a value is present and not a missing spelling, yet is no number."""
-    s = clean_text(c)
-    return F.coalesce(na_to_null(c).isNotNull() & (s.isNull() | ~s.rlike(NUMBER_PATTERN)),
-                      F.lit(False))
+    return F.coalesce(na_to_null(c).isNotNull() & parse_number(c).isNull(), F.lit(False))
 
 
 def round_half_even(c, digits: int) -> Column:

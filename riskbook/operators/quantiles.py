@@ -25,7 +25,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 100_000
+DEFAULT_ACCURACY = 10_000
 # Above this many bracketed values in all, order statistics are picked by a
 # distributed running sum instead of on the driver.
 DRIVER_PICK_LIMIT = 200_000
@@ -101,15 +101,22 @@ def exact_quantiles(df: DataFrame, columns, probs, accuracy: int = DEFAULT_ACCUR
 
 def _bracket_counts(df: DataFrame, columns, targets) -> DataFrame:
     """(t, v, c): per target, counts of each value inside its bracket, and one
-    row with v null counting the values below it. Ties collapse map-side."""
-    items = []
-    for tid, i, _p, _lr, _hr, _pos, b_lo, b_hi in targets:
-        x = F.col(columns[i]).cast("double")
-        items.append(
-            F.when(x < F.lit(b_lo), F.struct(F.lit(tid).alias("t"), F.lit(None).cast("double").alias("v")))
-             .when(x <= F.lit(b_hi), F.struct(F.lit(tid).alias("t"), x.alias("v"))))
-    kept = (df.select(F.explode(F.filter(F.array(*items), lambda s: s.isNotNull())).alias("s"))
-              .select("s.t", "s.v"))
+    row with v null counting the values below it. Ties collapse map-side.
+
+    The brackets travel as a small broadcast table (one row per target)
+    rather than as literals, so the generated code is the same on every call
+    and is compiled once.
+    """
+    long = (df.select(F.explode(F.array(*[
+                F.struct(F.lit(i).alias("i"), F.col(c).cast("double").alias("x"))
+                for i, c in enumerate(columns)])).alias("s"))
+              .select("s.i", "s.x").where(F.col("x").isNotNull()))
+    brackets = df.sparkSession.createDataFrame(
+        [(t[0], t[1], float(t[6]), float(t[7])) for t in targets],
+        "t int, i int, lo double, hi double")
+    kept = (long.join(F.broadcast(brackets), "i")
+                .where(F.col("x") <= F.col("hi"))
+                .select("t", F.when(F.col("x") >= F.col("lo"), F.col("x")).alias("v")))
     return kept.groupBy("t", "v").agg(F.count(F.lit(1)).alias("c"))
 
 
