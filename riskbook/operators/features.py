@@ -12,6 +12,7 @@ whose interquartile range is zero is divided by 1, never dropped or zeroed.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -145,6 +146,34 @@ def fit_preparation(matrix: DataFrame, features=FEATURES, clipped=WINSOR_VARS,
     return model
 
 
+def approx_clip_bounds(df: DataFrame, clipped=WINSOR_VARS, lower_q: float = 0.01,
+                       upper_q: float = 0.99, rank_error: float = 0.001) -> DataFrame:
+    """Approximate clip bounds of median-imputed columns in two aggregate passes.
+
+    Pass one estimates each column's median over its present values; pass two
+    fills nulls with it and estimates the two percentiles together with the
+    exact maximum. Both passes are single aggregations whose sketches merge
+    map-side, so no value is shuffled or sorted. Each bound is an actual value
+    of the imputed column whose rank lies within ``rank_error * n`` of its
+    target (the sketches are sized at a quarter of that error, leaving room
+    for the estimated median). Returns (feature, lower, upper, max_before).
+    """
+    clipped = list(clipped)
+    accuracy = int(math.ceil(4.0 / rank_error))
+    medians = df.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(c)
+                       for c in clipped]).first()
+    imputed = {c: F.coalesce(F.col(c).cast("double"), F.lit(medians[c]).cast("double"))
+               for c in clipped}
+    wide = df.agg(*[agg for i, c in enumerate(clipped) for agg in (
+        F.percentile_approx(imputed[c], [lower_q, upper_q], accuracy).alias(f"b{i}"),
+        F.max(imputed[c]).alias(f"m{i}"))])
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(f"b{i}")[0].alias("lower"),
+                 F.col(f"b{i}")[1].alias("upper"), F.col(f"m{i}").alias("max_before"))
+        for i, c in enumerate(clipped)]))
+    return wide.select(rows.alias("r")).select("r.feature", "r.lower", "r.upper", "r.max_before")
+
+
 def stats_frame(spark: SparkSession, rows: list, schema: str) -> DataFrame:
     """A small report DataFrame from fitted statistics (bounded by the feature count)."""
     return spark.createDataFrame(rows, schema)

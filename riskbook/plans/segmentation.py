@@ -30,7 +30,12 @@ from riskbook.operators import kmeans as km
 from riskbook.operators import scoring
 from riskbook.operators import segments as seg
 from riskbook.operators.bureau import bureau_features, enrich_with_bureau
-from riskbook.operators.features import PreparationModel, feature_matrix, fit_preparation
+from riskbook.operators.features import (
+    PreparationModel,
+    approx_clip_bounds,
+    feature_matrix,
+    fit_preparation,
+)
 from riskbook.session import checkpoint
 from riskbook.sources.extracts import TYPED_BUREAU_CTE, TYPED_LOANS_CTE, typed_bureau, typed_loans
 
@@ -200,6 +205,19 @@ WINSOR_BOUNDS_SQL = _MATRIX_WITH + _imputed_cte() + _bounds_cte() + " " + " UNIO
     for f in WINSOR_VARS)
 
 
+def approx_winsor_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 1st/99th percentile clip bounds of the five imputed features.
+
+    The clipped features are loan measures, so the bounds need no bureau
+    match: two aggregate passes over the typed loan lines, each merging small
+    sketches map-side, replace the exact ranking of ``winsor_bounds``. Each
+    bound is a value of its imputed column within 0.001 * n ranks of its
+    target; the maximum is exact.
+    """
+    return approx_clip_bounds(typed_loans(spark, data_dir), WINSOR_VARS, 0.01, 0.99,
+                              rank_error=0.001)
+
+
 def _clipped_cte() -> str:
     cols = []
     for f in FEATURES:
