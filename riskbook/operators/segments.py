@@ -53,16 +53,42 @@ def status_crosstab(lines: DataFrame, status: str = "Estado_Credito") -> DataFra
                                 round_half_even(percent("n_lines", total), 1)).alias("pct"))
 
 
+def _column_names(values) -> list[str]:
+    """Column names for ``values`` that stay distinct when Spark compares
+    names without regard to case: a later value whose name clashes with an
+    earlier one gets a numbered suffix."""
+    taken, names = set(), []
+    for v in values:
+        name, n = v, 2
+        while name.lower() in taken or name.upper() == "TOTAL" or name == "cluster":
+            name, n = f"{v}_{n}", n + 1
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
 def status_crosstab_wide(crosstab: DataFrame) -> DataFrame:
     """The crosstab as one row per segment: a count column per status seen,
-    TOTAL, then pct_<status> for the known statuses."""
-    wide = crosstab.groupBy("cluster").pivot("estado").agg(F.first("n_lines")).fillna(0)
-    totals = crosstab.groupBy("cluster").agg(F.first("total").alias("TOTAL"))
-    out = wide.join(totals, "cluster")
-    seen = [c for c in wide.columns if c != "cluster"]
-    return out.select("cluster", *seen, "TOTAL",
-                      *[round_half_even(percent(s, "TOTAL"), 1).alias(f"pct_{s}")
-                        for s in KNOWN_STATUSES if s in seen])
+    TOTAL, then pct_<status> for the known statuses.
+
+    Status spellings that differ only in case (``ACT`` and ``act``) get
+    distinct column names. The column list is the set of distinct status
+    values of the already aggregated crosstab (segments x statuses rows), so
+    fetching it never touches the book; all counts come from one grouped
+    aggregation over those rows.
+    """
+    values = sorted(r[0] for r in crosstab.select("estado").distinct().collect())
+    names = _column_names(values)
+    wide = crosstab.groupBy("cluster").agg(
+        *[F.coalesce(F.sum(F.when(F.col("estado") == F.lit(v), F.col("n_lines"))),
+                     F.lit(0).cast("bigint")).alias(n) for v, n in zip(values, names)],
+        F.first("total").alias("TOTAL"))
+    def quoted(name):
+        return F.col("`" + name.replace("`", "``") + "`")
+    known = [s for s in KNOWN_STATUSES if s in values]
+    return wide.select("cluster", *[quoted(n) for n in names], "TOTAL",
+                       *[round_half_even(percent(quoted(names[values.index(s)]), "TOTAL"), 1)
+                         .alias(f"pct_{s}") for s in known])
 
 
 def segment_purity(crosstab: DataFrame) -> DataFrame:
