@@ -15,8 +15,11 @@ from riskbook.domain import NA_TOKENS
 
 # Whitespace stripped from both ends of text: the Unicode White_Space set
 # (tabs, line breaks, non-breaking and typographic spaces) plus the four ASCII
-# separator controls \x1c-\x1f. Written as an explicit class so that Java
-# regular expressions and RE2 agree on it.
+# separator controls \x1c-\x1f. The same set twice: as a character list for
+# Spark's btrim, and as a regular-expression class for the SQL statements.
+WS_CHARS = ("\t\n\x0b\f\r \x1c\x1d\x1e\x1f\x85\xa0\u1680"
+            + "".join(chr(c) for c in range(0x2000, 0x200B))
+            + "\u2028\u2029\u202f\u205f\u3000")
 _WS = (r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
        r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
 STRIP_PATTERN = rf"^{_WS}+|{_WS}+$"
@@ -25,6 +28,11 @@ STRIP_PATTERN = rf"^{_WS}+|{_WS}+$"
 # a bare fraction), optional exponent. Rejects decimal commas, lone signs,
 # hexadecimal, type suffixes such as 1d, and NaN or Infinity words.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The only characters such a number can hold. Over text made of these alone,
+# a number cast accepts exactly what NUMBER_PATTERN accepts, because the
+# words, whitespace, suffixes and hexadecimal forms that the cast would also
+# read all need some other character.
+NUMBER_CHARS = "0123456789+-.eE"
 
 
 def _col(c) -> Column:
@@ -38,8 +46,11 @@ def na_to_null(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove surrounding Unicode whitespace; keep case and accents."""
-    return F.regexp_replace(_col(c), STRIP_PATTERN, "")
+    """Remove surrounding Unicode whitespace; keep case and accents.
+
+    A character-set trim, not a regular expression: one pass over each end.
+    """
+    return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
 def clean_text(c) -> Column:
@@ -47,13 +58,24 @@ def clean_text(c) -> Column:
     return F.nullif(strip_ws(na_to_null(c)), F.lit(""))
 
 
-def parse_number(c) -> Column:
-    """Read cleaned text as a double; anything not a plain number is null.
+def read_number(text) -> Column:
+    """Read already cleaned text (see ``clean_text``) as a double; anything
+    not a plain number is null.
 
-    The whole-value pattern match returns the text itself or the empty
-    string, which the cast turns into null; each input is evaluated once.
+    Text made only of NUMBER_CHARS goes to a tolerant cast, which returns
+    null for malformed sequences such as ``1.2.3`` or ``--1``; any other
+    character makes the value null. This equals matching NUMBER_PATTERN and
+    casting, without running a regular expression per value. The text is
+    used twice, so give it a column of its own in an earlier projection:
+    Catalyst then computes it once rather than once per use.
     """
-    return F.regexp_extract(strip_ws(na_to_null(c)), NUMBER_PATTERN, 0).try_cast("double")
+    text = _col(text)
+    return F.when(F.translate(text, NUMBER_CHARS, "") == F.lit(""), text.try_cast("double"))
+
+
+def parse_number(c) -> Column:
+    """Read raw text as a double: ``read_number`` of the cleaned text."""
+    return read_number(clean_text(c))
 
 
 def canonical_id(c) -> Column:
@@ -61,6 +83,11 @@ def canonical_id(c) -> Column:
     return parse_number(c).try_cast("bigint")
 
 
+def read_id(text) -> Column:
+    """``canonical_id`` of already cleaned text."""
+    return read_number(text).try_cast("bigint")
+
+
 def is_unreadable_number(c) -> Column:
     """True when a value is present and not a missing spelling, yet is no number."""
     return F.coalesce(na_to_null(c).isNotNull() & parse_number(c).isNull(), F.lit(False))

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from riskbook.domain import (
     BUREAU_NUMERIC_COLUMNS,
+    BUREAU_TEXT_COLUMNS,
     LOAN_CATEGORY_COLUMNS,
     LOAN_NUMERIC_COLUMNS,
     LOAN_TEXT_COLUMNS,
 )
-from riskbook.functions.parsing import canonical_id, clean_text, parse_number
+from riskbook.functions.parsing import clean_text, read_id, read_number
 
 LOAN_TABLE = "loan_extract"
 BUREAU_TABLE = "bureau_extract"
@@ -44,28 +45,39 @@ def read_segment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def type_loans(raw: DataFrame) -> DataFrame:
-    """Typed loan table: one row per extract line, repeated lines kept."""
-    cols = [F.col("line_no").cast("bigint").alias("line_no"),
-            clean_text("Cliente").alias("Cliente"),
-            canonical_id("Cliente").alias("Cliente_id"),
-            clean_text("Codigo_Cliente_Sbs").alias("Codigo_Cliente_Sbs"),
-            canonical_id("Codigo_Cliente_Sbs").alias("Sbs_id")]
-    cols += [clean_text(c).alias(c) for c in LOAN_TEXT_COLUMNS[2:]]
-    cols += [parse_number(c).alias(c) for c in LOAN_NUMERIC_COLUMNS]
-    cols += [clean_text(c).alias(c) for c in LOAN_CATEGORY_COLUMNS]
-    return raw.select(*cols)
+    """Typed loan table: one row per extract line, repeated lines kept.
+
+    Two projections: the first cleans every text value, the second reads
+    numbers and ids from the cleaned text, so each value is cleaned once.
+    """
+    text_cols = LOAN_TEXT_COLUMNS + LOAN_NUMERIC_COLUMNS + LOAN_CATEGORY_COLUMNS
+    cleaned = raw.select(F.col("line_no").cast("bigint").alias("line_no"),
+                         *[clean_text(c).alias(c) for c in text_cols])
+    cols = [F.col("line_no"),
+            F.col("Cliente"),
+            read_id(F.col("Cliente")).alias("Cliente_id"),
+            F.col("Codigo_Cliente_Sbs"),
+            read_id(F.col("Codigo_Cliente_Sbs")).alias("Sbs_id")]
+    cols += [F.col(c) for c in LOAN_TEXT_COLUMNS[2:]]
+    cols += [read_number(F.col(c)).alias(c) for c in LOAN_NUMERIC_COLUMNS]
+    cols += [F.col(c) for c in LOAN_CATEGORY_COLUMNS]
+    return cleaned.select(*cols)
 
 
 def type_bureau(raw: DataFrame) -> DataFrame:
     """Typed bureau table: one row per report line, late and repeated lines kept."""
-    return raw.select(
-        F.col("line_no").cast("bigint").alias("line_no"),
-        clean_text("Codigo_Cliente_Sbs").alias("Codigo_Cliente_Sbs"),
-        canonical_id("Codigo_Cliente_Sbs").alias("Sbs_id"),
-        clean_text("Entidad_Financiera").alias("Entidad_Financiera"),
-        clean_text("Tipo_Credito").alias("Tipo_Credito"),
-        *[parse_number(c).alias(c) for c in BUREAU_NUMERIC_COLUMNS],
-        clean_text("Periodo").alias("Periodo"),
+    text_cols = BUREAU_TEXT_COLUMNS + BUREAU_NUMERIC_COLUMNS + ("Periodo",)
+    cleaned = raw.select(F.col("line_no").cast("bigint").alias("line_no"),
+                         *[clean_text(c).alias(c) for c in text_cols],
+                         F.col("Fecha_Reporte"))
+    return cleaned.select(
+        F.col("line_no"),
+        F.col("Codigo_Cliente_Sbs"),
+        read_id(F.col("Codigo_Cliente_Sbs")).alias("Sbs_id"),
+        F.col("Entidad_Financiera"),
+        F.col("Tipo_Credito"),
+        *[read_number(F.col(c)).alias(c) for c in BUREAU_NUMERIC_COLUMNS],
+        F.col("Periodo"),
         F.col("Fecha_Reporte"),
     )
 

@@ -40,3 +40,27 @@ def test_parsing_edge_cases(spark):
     assert ids == [None, 12, 1000, None, None, None, None, None, None, 12, 0, 123, None,
                    None, None]
     assert df.select(F.count("*")).first()[0] == len(raw)
+
+
+def test_number_reader_agrees_with_pattern(spark):
+    """The character-check-and-cast reader equals a whole-value match of the
+    number pattern followed by a float conversion, on malformed and
+    whitespace-wrapped values as well as plain numbers."""
+    import re
+
+    from riskbook.functions.parsing import NUMBER_PATTERN, WS_CHARS, clean_text, parse_number
+    from riskbook.domain import NA_TOKENS
+    raw = ["1", "+1", "-1", "1.", ".5", "+.5", "-.5e-2", "1.e5", ".e5", "e5", "1e", "1e+",
+           "1e5.5", "1.2.3", "--1", "+-1", "1-", ".", "+", "e", "E", "1E5", "1e-05",
+           "00012", "0x10", "1f", "1D", "Infinity", "-inf", "nan", "1 000", " 12　",
+           "\t-3.25 ", "12​", "١٢", "１２", "1e400", "-0", "0.0000001",
+           "9" * 40, " 1.5 ", "NA", "", None]
+    df = spark.createDataFrame([(v,) for v in raw], "v string")
+    got = [r.n for r in df.select(parse_number("v").alias("n")).collect()]
+    texts = [r.t for r in df.select(clean_text("v").alias("t")).collect()]
+    pattern = re.compile(NUMBER_PATTERN)
+    for v, n, t in zip(raw, got, texts):
+        stripped = None if v is None or v in NA_TOKENS else v.strip(WS_CHARS)
+        assert t == (stripped or None), (v, t)
+        want = float(stripped) if stripped and pattern.match(stripped) else None
+        assert n == want, (v, n, want)
