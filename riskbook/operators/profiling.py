@@ -41,28 +41,64 @@ def extract_shapes(tables: dict) -> DataFrame:
 def quality_report(typed: DataFrame, approx: bool = False, rsd: float = 0.01) -> DataFrame:
     """Per column: type, null count, null share (2 dp) and distinct non-null values.
 
-    One aggregation covers every column. With ``approx`` the distinct counts
-    come from HyperLogLog++ sketches instead of an exact distinct shuffle.
+    Exact counts come from ``_exact_column_counts``. With ``approx`` one
+    aggregation covers every column and the distinct counts come from
+    HyperLogLog++ sketches.
     """
     cols = typed.columns
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"z{i}"))
-        if approx:
-            aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"u{i}"))
-        else:
-            aggs.append(F.count_distinct(F.col(c)).alias(f"u{i}"))
-    wide = typed.agg(*aggs)
     types = dict(typed.dtypes)
-    stack = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("columna"), F.lit(types[c]).alias("tipo"),
-                 F.col(f"z{i}").alias("nulos"), F.col(f"u{i}").alias("unicos"))
-        for i, c in enumerate(cols)]))
+    if approx:
+        aggs = [F.count(F.lit(1)).alias("__n")]
+        for i, c in enumerate(cols):
+            aggs.append(F.count_if(F.col(c).isNull()).alias(f"z{i}"))
+            aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"u{i}"))
+        stack = F.explode(F.array(*[
+            F.struct(F.lit(i).alias("idx"), F.col(f"z{i}").alias("nulos"),
+                     F.col(f"u{i}").alias("unicos"))
+            for i in range(len(cols))]))
+        per_column = typed.agg(*aggs).select("__n", stack.alias("r")).select(
+            "r.idx", "r.nulos", "r.unicos", "__n")
+    else:
+        per_column = _exact_column_counts(typed)
+    names = typed.sparkSession.createDataFrame(
+        [(i, c, types[c]) for i, c in enumerate(cols)], "idx int, columna string, tipo string")
     unicos = "unicos_approx" if approx else "unicos"
-    return (wide.select("__n", stack.alias("r"))
-                .select("r.columna", "r.tipo", "r.nulos",
-                        round_half_even(percent("r.nulos", "__n"), 2).alias("pct_nulos"),
-                        F.col("r.unicos").cast("bigint").alias(unicos)))
+    # A left join keeps every column when the table has no rows.
+    nulos = F.coalesce(F.col("nulos"), F.lit(0)).cast("bigint")
+    return (names.join(F.broadcast(per_column), "idx", "left")
+                 .orderBy("idx")
+                 .select("columna", "tipo", nulos.alias("nulos"),
+                         round_half_even(percent(nulos, "__n"), 2).alias("pct_nulos"),
+                         F.coalesce(F.col("unicos"), F.lit(0)).cast("bigint").alias(unicos)))
+
+
+def _exact_column_counts(typed: DataFrame) -> DataFrame:
+    """(idx, nulos, unicos, __n) per column of ``typed``, in one pass.
+
+    Each row becomes one narrow (column index, value) entry per column; a
+    first grouping by (index, value) collapses repeats map-side, so a value
+    held by a third of all rows costs one row per task; a second grouping
+    per column counts the distinct values and reads the null count off the
+    null group. Strings and integers travel as text, floating-point values as
+    doubles, so distinctness follows Spark's grouping of each type.
+    """
+    cols = typed.columns
+    types = dict(typed.dtypes)
+    entries = []
+    for i, c in enumerate(cols):
+        x = F.col(c)
+        if types[c] in ("double", "float"):
+            text, num = F.lit(None).cast("string"), x.cast("double")
+        else:
+            text, num = x.cast("string"), F.lit(None).cast("double")
+        entries.append(F.struct(F.lit(i).alias("idx"), text.alias("t"), num.alias("d")))
+    values = (typed.select(F.inline(F.array(*entries)))
+                   .groupBy("idx", "t", "d").agg(F.count(F.lit(1)).alias("n")))
+    is_null = F.col("t").isNull() & F.col("d").isNull()
+    return values.groupBy("idx").agg(
+        F.coalesce(F.sum(F.when(is_null, F.col("n"))), F.lit(0)).alias("nulos"),
+        F.count_if(~is_null).alias("unicos"),
+        F.sum("n").alias("__n"))
 
 
 def describe_measures(typed: DataFrame, cols=EDA_VARS) -> DataFrame:
