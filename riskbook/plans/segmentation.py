@@ -36,7 +36,7 @@ from riskbook.operators.features import (
     feature_matrix,
     fit_preparation,
 )
-from riskbook.session import checkpoint
+from riskbook.session import checkpoint, spread_for_cores
 from riskbook.sources.extracts import TYPED_BUREAU_CTE, TYPED_LOANS_CTE, typed_bureau, typed_loans
 
 FINAL_K = 4
@@ -74,7 +74,7 @@ def prepare_features(spark: SparkSession, data_dir: str) -> SegmentationFit:
     if key not in _FITS:
         loans = typed_loans(spark, data_dir)
         bureau = typed_bureau(spark, data_dir)
-        matrix = checkpoint(feature_matrix(loans, bureau)).persist()
+        matrix = checkpoint(spread_for_cores(feature_matrix(loans, bureau), "line_no")).persist()
         prep = fit_preparation(matrix)
         prepared = prep.transform(matrix).persist()
         _FITS[key] = SegmentationFit(loans, bureau, matrix, prep, prepared)

@@ -70,6 +70,32 @@ def fresh_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint(df, eager: bool = True):
-    """Cut the lineage of ``df`` by writing it to the reliable checkpoint folder."""
+    """Cut the lineage of ``df`` by writing it to the reliable checkpoint folder.
+
+    An eager checkpoint runs one job to count the rows and a second to write
+    them; ``df`` is cached across the two so that it is computed only once.
+    """
     work_root(df.sparkSession)
-    return df.checkpoint(eager=eager)
+    if not eager:
+        return df.checkpoint(eager=False)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
+def spread_for_cores(df, key: str):
+    """``df`` hash-partitioned on ``key`` over max(cores, shuffle partitions)
+    partitions.
+
+    For a table that iterative, CPU-heavy passes scan many times: adaptive
+    execution may have coalesced it into a few partitions, which would leave
+    most cores idle in every pass. An explicit partition count is kept as it
+    is by adaptive execution; at scale the shuffle-partition setting, sized
+    for the data, is the larger of the two.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(cores, configured), key)
