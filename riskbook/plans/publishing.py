@@ -22,7 +22,10 @@ from riskbook.operators.bureau import customer_worst_rating
 from riskbook.operators.joins import left_join
 from riskbook.plans import segmentation as sg
 from riskbook.session import fresh_work_dir
+from riskbook.functions.ratings import sql_rating_code, sql_rating_label
 from riskbook.sources.extracts import (
+    TYPED_BUREAU_CTE,
+    TYPED_LOANS_CTE,
     read_segment_labels,
     typed_bureau,
     typed_loans,
@@ -104,13 +107,24 @@ def attach_segments_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
                           read_segment_labels(spark, data_dir))
 
 
+def segment_names(labels: DataFrame, k: int = sg.FINAL_K) -> DataFrame:
+    """(cluster, cluster_nombre) for the cluster numbers 0..k-1, for broadcast.
+
+    The label table's cluster number is unique, so keeping only the numbers
+    a k-segment model can give bounds the broadcast at k rows whatever the
+    table holds.
+    """
+    c = F.col("cluster").cast("bigint")
+    return F.broadcast(labels.where(c.between(0, k - 1))
+                             .select(c.alias("cluster"), "cluster_nombre"))
+
+
 def attach_by_line(loans: DataFrame, written: DataFrame, labels: DataFrame) -> DataFrame:
     per_line = written.groupBy("line_no").agg(F.count(F.lit(1)).alias("n_seg"),
                                               F.first("cluster").alias("cluster"))
     joined = loans.select("line_no", "Cliente").join(per_line, "line_no", "left")
     bad = joined.where(F.col("n_seg").isNull() | (F.col("n_seg") != 1)).limit(1).count()
-    names = F.broadcast(labels.select(F.col("cluster").cast("bigint").alias("cluster"),
-                                      "cluster_nombre"))
+    names = segment_names(labels)
     out = (joined.select("line_no", "Cliente", F.col("cluster").cast("bigint").alias("cluster"))
                  .join(names, "cluster", "left")
                  .select("line_no", "Cliente", "cluster", "cluster_nombre"))
@@ -125,8 +139,7 @@ def mart_from(loans: DataFrame, bureau: DataFrame, assigned: DataFrame,
               labels: DataFrame) -> DataFrame:
     """The 22-column segment table from typed inputs and a (line_no, cluster) table."""
     worst = customer_worst_rating(loans, bureau)
-    names = F.broadcast(labels.select(F.col("cluster").cast("bigint").alias("cluster"),
-                                      "cluster_nombre"))
+    names = segment_names(labels)
     lines = loans.join(assigned.select("line_no", F.col("cluster").cast("bigint").alias("cluster")),
                        "line_no", "left")
     lines = left_join(lines, worst, "Cliente_id").join(names, "cluster", "left")
@@ -144,6 +157,35 @@ def mart_from(loans: DataFrame, bureau: DataFrame, assigned: DataFrame,
         "Desc_Lugar_Emision")
 
 
+# The mart without its two segment columns, stated in SQL: measures as typed,
+# rating labels and codes, and each customer's worst bureau rating taken under
+# the bureau code of the customer's first line.
+SEGMENT_MART_MEASURES_SQL = f"""
+WITH {TYPED_LOANS_CTE}, {TYPED_BUREAU_CTE},
+firsts AS (
+  SELECT Cliente_id, Sbs_id FROM (
+    SELECT Cliente_id, Sbs_id,
+           row_number() OVER (PARTITION BY Cliente_id ORDER BY line_no) AS rn
+    FROM loans WHERE Cliente_id IS NOT NULL) WHERE rn = 1),
+worst AS (
+  SELECT Sbs_id, max(Calificacion_Entidad) AS w FROM bureau
+  WHERE Sbs_id IS NOT NULL GROUP BY Sbs_id),
+per_customer AS (
+  SELECT f.Cliente_id, COALESCE(CAST(trunc(w.w) AS BIGINT), 0) AS peor
+  FROM firsts f LEFT JOIN worst w ON f.Sbs_id = w.Sbs_id)
+SELECT l.Cliente_id AS Cliente, l.Dias_Mora,
+       CAST(l.Cuotas_Vencidas AS BIGINT) AS Cuotas_Vencidas,
+       l.Abono_Promedio, l.Saldo_Desembolsado, l.Saldo_Vigente,
+       {sql_rating_label('l.Calificacion_Sbs')} AS Calificacion_Sbs_Texto,
+       CAST({sql_rating_code('l.Calificacion_Sbs')} AS BIGINT) AS Calificacion_Sbs_Cod,
+       COALESCE(c.peor, 0) AS Peor_Calificacion_Rcc,
+       l.Estado_Credito, l.Tipo_Prestamo, l.Numero_Cuotas, l.Cuotas_Pagadas,
+       l.Cuotas_Pendientes, l.Monto_Cuota, l.Tasa_Interes, l.Fecha_Apertura, l.Sexo,
+       l.Desc_Unidad_Ejecutora, l.Desc_Lugar_Emision
+FROM loans l LEFT JOIN per_customer c ON l.Cliente_id = c.Cliente_id
+"""
+
+
 def build_segment_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 22-column segment reporting table, one row per loan line."""
     fit = sg.fit_segmentation(spark, data_dir)
