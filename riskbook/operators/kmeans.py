@@ -202,7 +202,7 @@ def fit_kmeans(df: DataFrame, features, ks=(4,), n_starts: int = 15, seed: int =
         active = [m for m, st in models.items() if not st["converged"] and st["iterations"] < max_iter]
         if not active:
             break
-        stats = _lloyd_pass(df, features, {m: models[m]["centroids"] for m in active})
+        stats = _lloyd_pass(df, features, {m: models[m]["centroids"] for m in active}, row_id)
         for m in active:
             st = models[m]
             sums, counts, far, inertia = stats[m]
@@ -210,7 +210,7 @@ def fit_kmeans(df: DataFrame, features, ks=(4,), n_starts: int = 15, seed: int =
             moved = False
             for j, old in enumerate(st["centroids"]):
                 if counts.get(j, 0) > 0:
-                    c = [v / counts[j] for v in sums[j]]
+                    c = [v / (counts[j] * SUM_SCALE) for v in sums[j]]
                 else:
                     c = list(far) if far is not None else old
                 if any(abs(a - b) > tol * max(1.0, abs(b)) for a, b in zip(c, old)):
@@ -226,7 +226,7 @@ def fit_kmeans(df: DataFrame, features, ks=(4,), n_starts: int = 15, seed: int =
     # sizes and inertia; refresh those with one more pass.
     stale = [m for m, st in models.items() if not st["converged"]]
     if stale:
-        stats = _lloyd_pass(df, features, {m: models[m]["centroids"] for m in stale})
+        stats = _lloyd_pass(df, features, {m: models[m]["centroids"] for m in stale}, row_id)
         for m in stale:
             _sums, counts, _far, inertia = stats[m]
             models[m]["sizes"] = [counts.get(j, 0) for j in range(models[m]["k"])]
@@ -235,7 +235,10 @@ def fit_kmeans(df: DataFrame, features, ks=(4,), n_starts: int = 15, seed: int =
     for m in sorted(models):
         st = models[m]
         cur = best.get(st["k"])
-        if cur is None or st["inertia"] < cur.inertia:
+        # Inertia is a floating-point sum whose last bits depend on how rows
+        # are split into tasks; starts within that noise count as tied, and
+        # the lower start wins.
+        if cur is None or st["inertia"] < cur.inertia - 1e-9 * max(1.0, abs(cur.inertia)):
             best[st["k"]] = KMeansModel(features=features, centroids=st["centroids"],
                                         sizes=st["sizes"], inertia=st["inertia"],
                                         iterations=st["iterations"], start=st["start"],
@@ -243,68 +246,145 @@ def fit_kmeans(df: DataFrame, features, ks=(4,), n_starts: int = 15, seed: int =
     return best
 
 
-def _lloyd_pass(df, features, centroids_by_model: dict) -> dict:
+# Coordinate sums are exact, so the sums, and the centroids divided from them,
+# do not depend on how rows are split into tasks or on summation order. Each
+# coordinate x is rounded once to a multiple of 2**-40 (off by at most 2**-41)
+# and held as two integers: a coarse part a = round(x * 2**16) and the
+# remainder b = round((x - a / 2**16) * 2**40), which is below 2**23. Both are
+# summed as integers; the sum in 2**-40 units is (sum a) * 2**24 + sum b.
+FINE_BITS = 40
+COARSE_BITS = 16
+SUM_SCALE = 2 ** FINE_BITS
+# Largest magnitude of a coordinate whose coarse part fits in 61 bits.
+SUM_LIMIT = float(2 ** 45)
+_LOW32 = (1 << 32) - 1
+
+
+def _exact_parts(X):
+    """(a, b) integer arrays with x = a / 2**16 + b / 2**40 up to 2**-41."""
+    a = np.rint(X * float(2 ** COARSE_BITS))
+    b = np.rint((X - a / float(2 ** COARSE_BITS)) * float(SUM_SCALE))
+    return a.astype(np.int64), b.astype(np.int64)
+
+
+def _squared_distances(cols, C):
+    """(rows x k) squared distances from feature columns (each rows x 1) to
+    centroids C, adding the squared terms feature by feature, in the same
+    order as ``squared_distance``."""
+    D = np.subtract(cols[0], C[:, 0])
+    np.multiply(D, D, out=D)
+    diff = np.empty_like(D)
+    for i in range(1, len(cols)):
+        np.subtract(cols[i], C[:, i], out=diff)
+        np.multiply(diff, diff, out=diff)
+        np.add(D, diff, out=D)
+    return D
+
+
+def _split96(total: int) -> tuple[int, int, int]:
+    """A Python integer as three signed 64-bit parts: top * 2**64 + mid * 2**32 + low."""
+    return total >> 64, (total >> 32) & _LOW32, total & _LOW32
+
+
+def _lloyd_pass(df, features, centroids_by_model: dict, row_id: str = "line_no") -> dict:
     """One pass over the data for every model at once.
 
     Each task labels its rows under every model (nearest centroid, ties to the
-    smaller number) and emits, per (model, cluster), the count, coordinate
-    sums, summed squared distance and its farthest row. Spark sums these
-    partial rows by (model, cluster). Returns {model: (sums, counts, far, inertia)}.
+    smaller number) and emits, per (model, cluster), the count, the exact
+    fixed-point coordinate sums (as three 64-bit parts), the summed
+    squared distance and its farthest row (ties to the smaller row id).
+    Spark sums these partial rows by (model, cluster).
+    Returns {model: (sums, counts, far, inertia)}, sums in SUM_SCALE units.
     """
     d = len(features)
     mids = list(centroids_by_model)
     cents = [np.asarray(centroids_by_model[m], dtype=np.float64) for m in mids]
-    schema = ("m int, j int, n long, d2 double, far_d2 double, "
-              + ", ".join(f"s{i} double" for i in range(d)) + ", "
+    schema = ("m int, j int, n long, d2 double, far_d2 double, far_id long, "
+              + ", ".join(f"t{i} long, u{i} long, v{i} long" for i in range(d)) + ", "
               + ", ".join(f"f{i} double" for i in range(d)))
 
     def partial(batches):
+        # (m, j) -> [count, d2 sum, (far d2, -far id), 3d exact part sums, far row]
         acc = {}
+        shift = FINE_BITS - COARSE_BITS
         for b in batches:
             X = b[list(features)].to_numpy(dtype=np.float64)
-            if not len(X):
+            n = len(X)
+            if not n:
                 continue
+            if np.abs(X).max() >= SUM_LIMIT:
+                raise ValueError(f"a feature value reaches {SUM_LIMIT:g}; scale the features first")
+            ids = b[row_id].to_numpy(dtype=np.int64)
+            A, B = _exact_parts(X)
+            P = np.concatenate([A >> 32, A & _LOW32, B], axis=1)
+            cols = [np.ascontiguousarray(X[:, i:i + 1]) for i in range(d)]
             for m, C in zip(mids, cents):
-                D = ((X[:, None, :] - C[None, :, :]) ** 2).sum(axis=2)
+                D = _squared_distances(cols, C)
                 lab = D.argmin(axis=1)
-                dmin = D[np.arange(len(X)), lab]
-                for j in np.unique(lab):
-                    sel = lab == j
-                    xs = X[sel]
-                    ds = dmin[sel]
-                    i_far = int(ds.argmax())
-                    row = acc.get((m, int(j)))
+                dmin = D[np.arange(n), lab]
+                # Rows grouped by cluster (a stable radix sort on small
+                # integers), one run per cluster present.
+                order = np.argsort(lab.astype(np.int16), kind="stable")
+                runs = lab[order]
+                starts = np.flatnonzero(np.r_[True, runs[1:] != runs[:-1]])
+                sizes = np.diff(np.r_[starts, n]).tolist()
+                part_sums = np.add.reduceat(P[order], starts, axis=0).tolist()
+                d_sorted, id_sorted = dmin[order], ids[order]
+                d2_sums = np.add.reduceat(d_sorted, starts).tolist()
+                # Farthest row of each run, ties to the smaller id.
+                run_of = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, n]))
+                is_far = d_sorted == np.maximum.reduceat(d_sorted, starts)[run_of]
+                far_ids = np.minimum.reduceat(
+                    np.where(is_far, id_sorted, np.iinfo(np.int64).max), starts)
+                pos = np.flatnonzero(is_far & (id_sorted == far_ids[run_of]))
+                far_rows = order[pos[np.searchsorted(run_of[pos], np.arange(len(starts)))]]
+                for r, j in enumerate(runs[starts].tolist()):
+                    i_far = int(far_rows[r])
+                    far = (float(dmin[i_far]), -int(ids[i_far]))
+                    ps = part_sums[r]
+                    exact = [(((ps[i] << 32) + ps[d + i]) << shift) + ps[2 * d + i]
+                             for i in range(d)]
+                    row = acc.get((m, j))
                     if row is None:
-                        acc[(m, int(j))] = [int(sel.sum()), float(ds.sum()), float(ds[i_far]),
-                                            xs.sum(axis=0), xs[i_far].copy()]
+                        acc[(m, j)] = [sizes[r], d2_sums[r], far, exact, X[i_far].copy()]
                     else:
-                        row[0] += int(sel.sum())
-                        row[1] += float(ds.sum())
-                        row[3] += xs.sum(axis=0)
-                        if ds[i_far] > row[2]:
-                            row[2] = float(ds[i_far])
-                            row[4] = xs[i_far].copy()
+                        row[0] += sizes[r]
+                        row[1] += d2_sums[r]
+                        row[3] = [a + e for a, e in zip(row[3], exact)]
+                        if far > row[2]:
+                            row[2] = far
+                            row[4] = X[i_far].copy()
         if acc:
-            yield pd.DataFrame([(m, j, r[0], r[1], r[2], *r[3], *r[4]) for (m, j), r in acc.items()],
-                               columns=["m", "j", "n", "d2", "far_d2"]
-                               + [f"s{i}" for i in range(d)] + [f"f{i}" for i in range(d)])
+            out = []
+            for (m, j), r in acc.items():
+                parts = [v for total in r[3] for v in _split96(total)]
+                out.append((m, j, r[0], r[1], r[2][0], -r[2][1], *parts, *r[4]))
+            yield pd.DataFrame(out, columns=["m", "j", "n", "d2", "far_d2", "far_id"]
+                               + [f"{p}{i}" for i in range(d) for p in ("t", "u", "v")]
+                               + [f"f{i}" for i in range(d)])
 
     parts = df.mapInPandas(partial, schema)
+    # Long sums of the parts are exact: a top part is below 2**21 per row and
+    # the two 32-bit parts below 2**32 per task, far from 2**63 at any size.
     per = (parts.groupBy("m", "j")
                 .agg(F.sum("n").alias("n"), F.sum("d2").alias("d2"),
-                     *[F.sum(f"s{i}").alias(f"s{i}") for i in range(d)],
-                     F.max_by(F.array(*[F.col(f"f{i}") for i in range(d)]), F.col("far_d2")).alias("far"),
-                     F.max("far_d2").alias("far_d2"))
+                     *[F.sum(f"{p}{i}").alias(f"{p}{i}")
+                       for i in range(d) for p in ("t", "u", "v")],
+                     F.max_by(F.array(*[F.col(f"f{i}") for i in range(d)]),
+                              F.struct("far_d2", -F.col("far_id"))).alias("far"),
+                     F.max(F.struct("far_d2", -F.col("far_id"))).alias("far_key"))
                 .collect())
     out = {m: ({}, {}, None, 0.0) for m in centroids_by_model}
-    far_d2 = {m: -math.inf for m in centroids_by_model}
-    for r in per:
+    far_key = {m: None for m in centroids_by_model}
+    for r in sorted(per, key=lambda r: (r.m, r.j)):
         sums, counts, far, inertia = out[r.m]
-        sums[r.j] = [r[f"s{i}"] for i in range(d)]
+        sums[r.j] = [(int(r[f"t{i}"]) << 64) + (int(r[f"u{i}"]) << 32) + int(r[f"v{i}"])
+                     for i in range(d)]
         counts[r.j] = r.n
         inertia += r.d2
-        if r.far_d2 is not None and r.far_d2 > far_d2[r.m]:
-            far_d2[r.m] = r.far_d2
+        key = tuple(r.far_key)
+        if far_key[r.m] is None or key > far_key[r.m]:
+            far_key[r.m] = key
             far = [float(v) for v in r.far]
         out[r.m] = (sums, counts, far, inertia)
     return out

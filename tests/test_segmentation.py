@@ -126,3 +126,27 @@ def test_scoring_sample_size_and_stability(spark):
     assert len(ids_a) == 700 == len(set(ids_a))
     assert ids_a == sorted(r.line_no for r in b.collect())
     assert scoring.scoring_sample(df, n=10_000, seed=1).count() == 5000
+
+
+def test_kmeans_models_identical_under_any_partitioning(spark):
+    """Exact fixed-point sums: the same seed gives bit-identical centroids,
+    sizes, iteration counts and chosen starts however the rows are split."""
+    df, _, _ = _blobs(spark, seed=5)
+    fits = [km.fit_kmeans(df.repartition(n, "line_no"), ["x", "y"], ks=[2, 3, 5], n_starts=4,
+                          seed=7, max_iter=60)
+            for n in (1, 3, 8)]
+    for k in (2, 3, 5):
+        first = fits[0][k]
+        for other in fits[1:]:
+            assert other[k].centroids == first.centroids
+            assert other[k].sizes == first.sizes
+            assert other[k].iterations == first.iterations
+            assert other[k].start == first.start
+
+
+def test_exact_parts_reconstruct_values():
+    X = np.array([[0.0, -0.0, 1.5, -2.75, 1e-13, 123456789.123, -3.3e13, 2.0 ** -41]])
+    a, b = km._exact_parts(X)
+    back = a / 2.0 ** km.COARSE_BITS + b / 2.0 ** km.FINE_BITS
+    assert np.all(np.abs(back - X) <= 2.0 ** -41 + 1e-18 * np.abs(X))
+    assert np.all(np.abs(b) < 2 ** 24)
