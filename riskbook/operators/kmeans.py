@@ -257,7 +257,11 @@ COARSE_BITS = 16
 SUM_SCALE = 2 ** FINE_BITS
 # Largest magnitude of a coordinate whose coarse part fits in 61 bits.
 SUM_LIMIT = float(2 ** 45)
-_LOW32 = (1 << 32) - 1
+# The coarse part travels as a high part (a >> 31, below 2**30) and a low
+# part (a & LOW31, below 2**31), so that every part sums in 64 bits over up to
+# 2**32 rows per task; across tasks Spark sums them as decimals.
+LOW_BITS = 31
+LOW31 = (1 << LOW_BITS) - 1
 
 
 def _exact_parts(X):
@@ -281,17 +285,12 @@ def _squared_distances(cols, C):
     return D
 
 
-def _split96(total: int) -> tuple[int, int, int]:
-    """A Python integer as three signed 64-bit parts: top * 2**64 + mid * 2**32 + low."""
-    return total >> 64, (total >> 32) & _LOW32, total & _LOW32
-
-
 def _lloyd_pass(df, features, centroids_by_model: dict, row_id: str = "line_no") -> dict:
     """One pass over the data for every model at once.
 
     Each task labels its rows under every model (nearest centroid, ties to the
     smaller number) and emits, per (model, cluster), the count, the exact
-    fixed-point coordinate sums (as three 64-bit parts), the summed
+    fixed-point coordinate sums (high, low and remainder parts), the summed
     squared distance and its farthest row (ties to the smaller row id).
     Spark sums these partial rows by (model, cluster).
     Returns {model: (sums, counts, far, inertia)}, sums in SUM_SCALE units.
@@ -300,13 +299,18 @@ def _lloyd_pass(df, features, centroids_by_model: dict, row_id: str = "line_no")
     mids = list(centroids_by_model)
     cents = [np.asarray(centroids_by_model[m], dtype=np.float64) for m in mids]
     schema = ("m int, j int, n long, d2 double, far_d2 double, far_id long, "
-              + ", ".join(f"t{i} long, u{i} long, v{i} long" for i in range(d)) + ", "
+              + ", ".join(f"{p}{i} long" for p in ("t", "u", "v") for i in range(d)) + ", "
               + ", ".join(f"f{i} double" for i in range(d)))
 
     def partial(batches):
-        # (m, j) -> [count, d2 sum, (far d2, -far id), 3d exact part sums, far row]
-        acc = {}
-        shift = FINE_BITS - COARSE_BITS
+        # Per model, numpy accumulators over the task's rows: counts, squared
+        # distance sums, exact part sums (k x 3d int64), and the farthest row
+        # as (squared distance, id, coordinates), ties to the smaller id.
+        acc = {m: {"n": np.zeros(len(C), np.int64), "d2": np.zeros(len(C)),
+                   "p": np.zeros((len(C), 3 * d), np.int64),
+                   "fd": np.full(len(C), -np.inf), "fid": np.zeros(len(C), np.int64),
+                   "fx": np.zeros((len(C), d))}
+               for m, C in zip(mids, cents)}
         for b in batches:
             X = b[list(features)].to_numpy(dtype=np.float64)
             n = len(X)
@@ -316,7 +320,7 @@ def _lloyd_pass(df, features, centroids_by_model: dict, row_id: str = "line_no")
                 raise ValueError(f"a feature value reaches {SUM_LIMIT:g}; scale the features first")
             ids = b[row_id].to_numpy(dtype=np.int64)
             A, B = _exact_parts(X)
-            P = np.concatenate([A >> 32, A & _LOW32, B], axis=1)
+            P = np.concatenate([A >> LOW_BITS, A & LOW31, B], axis=1)
             cols = [np.ascontiguousarray(X[:, i:i + 1]) for i in range(d)]
             for m, C in zip(mids, cents):
                 D = _squared_distances(cols, C)
@@ -327,48 +331,41 @@ def _lloyd_pass(df, features, centroids_by_model: dict, row_id: str = "line_no")
                 order = np.argsort(lab.astype(np.int16), kind="stable")
                 runs = lab[order]
                 starts = np.flatnonzero(np.r_[True, runs[1:] != runs[:-1]])
-                sizes = np.diff(np.r_[starts, n]).tolist()
-                part_sums = np.add.reduceat(P[order], starts, axis=0).tolist()
+                js = runs[starts]
+                lengths = np.diff(np.r_[starts, n])
                 d_sorted, id_sorted = dmin[order], ids[order]
-                d2_sums = np.add.reduceat(d_sorted, starts).tolist()
+                st = acc[m]
+                st["n"][js] += lengths
+                st["d2"][js] += np.add.reduceat(d_sorted, starts)
+                st["p"][js] += np.add.reduceat(P[order], starts, axis=0)
                 # Farthest row of each run, ties to the smaller id.
-                run_of = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, n]))
-                is_far = d_sorted == np.maximum.reduceat(d_sorted, starts)[run_of]
+                run_of = np.repeat(np.arange(len(starts)), lengths)
+                far_d = np.maximum.reduceat(d_sorted, starts)
+                is_far = d_sorted == far_d[run_of]
                 far_ids = np.minimum.reduceat(
                     np.where(is_far, id_sorted, np.iinfo(np.int64).max), starts)
                 pos = np.flatnonzero(is_far & (id_sorted == far_ids[run_of]))
                 far_rows = order[pos[np.searchsorted(run_of[pos], np.arange(len(starts)))]]
-                for r, j in enumerate(runs[starts].tolist()):
-                    i_far = int(far_rows[r])
-                    far = (float(dmin[i_far]), -int(ids[i_far]))
-                    ps = part_sums[r]
-                    exact = [(((ps[i] << 32) + ps[d + i]) << shift) + ps[2 * d + i]
-                             for i in range(d)]
-                    row = acc.get((m, j))
-                    if row is None:
-                        acc[(m, j)] = [sizes[r], d2_sums[r], far, exact, X[i_far].copy()]
-                    else:
-                        row[0] += sizes[r]
-                        row[1] += d2_sums[r]
-                        row[3] = [a + e for a, e in zip(row[3], exact)]
-                        if far > row[2]:
-                            row[2] = far
-                            row[4] = X[i_far].copy()
-        if acc:
-            out = []
-            for (m, j), r in acc.items():
-                parts = [v for total in r[3] for v in _split96(total)]
-                out.append((m, j, r[0], r[1], r[2][0], -r[2][1], *parts, *r[4]))
+                better = (far_d > st["fd"][js]) | ((far_d == st["fd"][js]) & (far_ids < st["fid"][js]))
+                upd = js[better]
+                st["fd"][upd] = far_d[better]
+                st["fid"][upd] = far_ids[better]
+                st["fx"][upd] = X[far_rows[better]]
+        out = []
+        for m, st in acc.items():
+            for j in np.flatnonzero(st["n"] > 0).tolist():
+                out.append((m, j, int(st["n"][j]), float(st["d2"][j]), float(st["fd"][j]),
+                            int(st["fid"][j]), *st["p"][j].tolist(), *st["fx"][j].tolist()))
+        if out:
             yield pd.DataFrame(out, columns=["m", "j", "n", "d2", "far_d2", "far_id"]
-                               + [f"{p}{i}" for i in range(d) for p in ("t", "u", "v")]
+                               + [f"{p}{i}" for p in ("t", "u", "v") for i in range(d)]
                                + [f"f{i}" for i in range(d)])
 
     parts = df.mapInPandas(partial, schema)
-    # Long sums of the parts are exact: a top part is below 2**21 per row and
-    # the two 32-bit parts below 2**32 per task, far from 2**63 at any size.
+    exact = "decimal(38,0)"
     per = (parts.groupBy("m", "j")
                 .agg(F.sum("n").alias("n"), F.sum("d2").alias("d2"),
-                     *[F.sum(f"{p}{i}").alias(f"{p}{i}")
+                     *[F.sum(F.col(f"{p}{i}").cast(exact)).alias(f"{p}{i}")
                        for i in range(d) for p in ("t", "u", "v")],
                      F.max_by(F.array(*[F.col(f"f{i}") for i in range(d)]),
                               F.struct("far_d2", -F.col("far_id"))).alias("far"),
@@ -378,7 +375,8 @@ def _lloyd_pass(df, features, centroids_by_model: dict, row_id: str = "line_no")
     far_key = {m: None for m in centroids_by_model}
     for r in sorted(per, key=lambda r: (r.m, r.j)):
         sums, counts, far, inertia = out[r.m]
-        sums[r.j] = [(int(r[f"t{i}"]) << 64) + (int(r[f"u{i}"]) << 32) + int(r[f"v{i}"])
+        shift = FINE_BITS - COARSE_BITS
+        sums[r.j] = [(((int(r[f"t{i}"]) << LOW_BITS) + int(r[f"u{i}"])) << shift) + int(r[f"v{i}"])
                      for i in range(d)]
         counts[r.j] = r.n
         inertia += r.d2
