@@ -32,7 +32,7 @@ from riskbook.llm.tables import read_documents
 
 NEVER = 1 << 40
 #: Words, and pairs of tokens, that one worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 #: Characters outside blocks whose letters, digits and case pairs have long been
 #: settled (Latin, Greek, Cyrillic, general punctuation, currency, arrows, kana,
 #: common Han). Texts that hold any are split by the library's own tables, as are
@@ -233,22 +233,20 @@ def spell(ids: Column | str, names: list[str | None]) -> Column:
     """The names of an array of ids, joined by single spaces. Null ids give
     null; numbers without a name are skipped."""
 
-    def spell_batches(batches):
-        table = pa.array(names, pa.string())
-        for lists in batches:
-            flat = lists.flatten()
-            known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(table)))
-            words = table.take(pc.if_else(known, flat, None))
-            offsets = np.zeros(len(lists) + 1, np.int32)
-            np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False),
-                      out=offsets[1:])
-            if words.null_count:
-                kept = np.concatenate([[0], np.cumsum(words.is_valid().to_numpy(zero_copy_only=False))])
-                offsets, words = kept[offsets].astype(np.int32), words.drop_null()
-            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), words), " ")
-            yield pc.if_else(lists.is_valid(), joined, None) if lists.null_count else joined
-
-    return F.arrow_udf(spell_batches, "string", F.ArrowUDFType.SCALAR_ITER)(ids)
+    def spell_batch(lists: pa.Array) -> pa.Array:
+        table, flat = pa.array(names, pa.string()), lists.flatten()
+        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(table)))
+        words = table.take(pc.if_else(known, flat, None))
+        offsets = np.zeros(len(lists) + 1, np.int32)
+        np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False),
+                  out=offsets[1:])
+        if words.null_count:
+            kept = np.concatenate([[0], np.cumsum(words.is_valid().to_numpy(zero_copy_only=False))])
+            offsets, words = kept[offsets].astype(np.int32), words.drop_null()
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), words), " ")
+        return pc.if_else(lists.is_valid(), joined, None) if lists.null_count else joined
+
+    return F.arrow_udf(spell_batch, "string", F.ArrowUDFType.SCALAR)(ids)
 
 
 def decode(ids: Column | str, vocabulary: str | None = None) -> Column:
