@@ -1,20 +1,58 @@
-"""The corpus pipeline: documents in, token ids of the documents worth training on out."""
+"""The corpus pipeline: from raw documents to token ids worth training on.
+
+Low-quality documents go, one document of each near-duplicate group stays,
+documents that hold benchmark passages go, secrets are masked, and what is left
+is encoded.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskbook.llm import bpe
-from riskbook.llm.tables import read_documents
+from riskbook.llm import bpe, decontamination, quality, secrets, simhash
+from riskbook.llm.tables import read_documents, read_table
 from riskbook.session import fresh_work_dir
 
 
+def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that the quality rules, learnt from the labels, accept."""
+    model = quality.learn_quality(docs, read_table(spark, data_dir, "labels"))
+    scored = quality.score_documents(docs, model)
+    return scored.where("predicted = 1").select(*docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The document with the smallest id of each SimHash group."""
+    groups = simhash.near_duplicate_groups(docs)
+    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without a benchmark passage."""
+    found = decontamination.contamination(docs, read_table(spark, data_dir, "benchmark"))
+    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+
+def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents, with secrets masked and lengths brought up to date."""
+    return secrets.redact_documents(docs).withColumn("n_chars", F.length("text").cast("long")).select(
+        *docs.columns)
+
+
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Adds each text's token ids."""
     return bpe.encode_documents(docs)
 
 
-STAGES = [("tokenize", tokenize)]
+STAGES = [
+    ("keep_good_quality", keep_good_quality),
+    ("drop_near_duplicates", drop_near_duplicates),
+    ("drop_contaminated", drop_contaminated),
+    ("mask_secrets", mask_secrets),
+    ("tokenize", tokenize),
+]
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
