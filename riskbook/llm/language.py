@@ -37,7 +37,7 @@ def codewords(classes: int, seed: int = 11) -> np.ndarray:
     if classes <= 5:
         columns = [[1 if k == 0 or not bits >> (k - 1) & 1 else -1 for k in range(classes)]
                    for bits in range(1, 1 << max(classes - 1, 0))]
-        return np.array(columns, np.float64).reshape(-1, classes).T
+        return np.array(columns, np.float64).reshape(len(columns), classes).T
     random, best, apart = np.random.default_rng(seed), None, -1
     length = 8 * int(np.ceil(np.log2(classes)))
     for _ in range(300):
