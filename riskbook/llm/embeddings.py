@@ -58,6 +58,8 @@ def close_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[
 
 def _principal_axes(vectors: DataFrame, dims: int) -> np.ndarray:
     """Orthogonal axes, by falling variance, of column ``embedding``."""
+    if vectors.limit(2).count() < 2:
+        return np.eye(dims)
     fitted = PCA(k=dims, inputCol="features").fit(
         vectors.select(array_to_vector(F.col("embedding").cast("array<double>")).alias("features")))
     axes, _ = np.linalg.qr(fitted.pc.toArray())
