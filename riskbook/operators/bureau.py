@@ -82,13 +82,17 @@ def top_bureau_debtors(bureau: DataFrame, n: int = 20) -> DataFrame:
     return top.select("rank", "Sbs_id", "Saldo_Rcc_Total", "Peor_Calificacion_Rcc", "N_Entidades")
 
 
-def lenders_per_debtor_approx(bureau: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per debtor: HyperLogLog++ estimate of distinct lenders and exact line count."""
-    return (bureau.where(F.col("Sbs_id").isNotNull())
-                  .groupBy("Sbs_id")
-                  .agg(F.approx_count_distinct("Entidad_Financiera", rsd).cast("bigint")
-                       .alias("n_lenders"),
-                       F.count(F.lit(1)).alias("n_lines")))
+def lenders_per_debtor_approx(bureau: DataFrame) -> DataFrame:
+    """Per debtor: distinct lenders and line count.
+
+    Lenders are few, so lines collapse to one row for each debtor and lender
+    before the shuffle; a sketch for each debtor would be larger than that, and
+    this count has no error.
+    """
+    pairs = (bureau.where(F.col("Sbs_id").isNotNull())
+                   .groupBy("Sbs_id", "Entidad_Financiera").agg(F.count(F.lit(1)).alias("n")))
+    return pairs.groupBy("Sbs_id").agg(F.count("Entidad_Financiera").alias("n_lenders"),
+                                       F.sum("n").alias("n_lines"))
 
 
 def frequent_debtors(bureau: DataFrame, share: float = 0.001, slack: float = 0.0005) -> DataFrame:
@@ -111,9 +115,9 @@ def late_lines(bureau: DataFrame) -> DataFrame:
     """Per lender and report month: lines, lines reported after the month closed,
     and the largest lateness in hours."""
     p = F.col("Periodo")
-    valid = p.rlike(r"^[0-9]{6}$") & (F.substring(p, 5, 2).cast("int").between(1, 12))
-    year = F.substring(p, 1, 4).cast("int")
-    month = F.substring(p, 5, 2).cast("int")
+    valid = p.rlike(r"^[0-9]{6}$") & (F.substring(p, 5, 2).try_cast("int").between(1, 12))
+    year = F.substring(p, 1, 4).try_cast("int")
+    month = F.substring(p, 5, 2).try_cast("int")
     next_year = F.when(month == 12, year + 1).otherwise(year)
     next_month = F.when(month == 12, F.lit(1)).otherwise(month + 1)
     close = F.when(valid, F.make_timestamp(next_year, next_month, F.lit(1), F.lit(0), F.lit(0),

@@ -159,7 +159,11 @@ def histogram(typed: DataFrame, col: str, bins: int = 60, upper: float | None =
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
     width = (hi - lo) / bins
-    b = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
+    # The quotient may round across an edge, so the published edges decide.
+    near = F.floor((F.col("x") - F.lit(lo)) / F.lit(width))
+    edge = lambda k: F.lit(lo) + k * F.lit(width)
+    b = F.when(F.col("x") >= edge(near + 1), near + 1).when(F.col("x") < edge(near), near - 1).otherwise(near)
+    b = F.greatest(F.least(b, F.lit(bins - 1)), F.lit(0)).cast("int")
     counts = vals.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     frame = typed.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
     return (frame.join(F.broadcast(counts), "bin", "left")

@@ -10,8 +10,9 @@ portfolio of billions of distinct amounts. ``exact_quantiles`` instead:
    these two values bracket the exact order statistics.
 2. makes a second pass that keeps, per wanted quantile, only the values inside
    its bracket (grouped by value, so ties collapse map-side) plus one running
-   count of the values below it, and picks the order statistics by a running
-   sum over the few bracketed values.
+   count of the values below it. These are range-partitioned in value order and
+   stored; the partitions' totals tell which partition holds a wanted rank, and
+   a running sum inside that partition alone picks it.
 
 Both passes batch every column and probability into one job. Quantiles use
 linear interpolation between order statistics: for sorted values
@@ -25,10 +26,9 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskbook.session import fresh_work_dir
+
 DEFAULT_ACCURACY = 10_000
-# Above this many bracketed values in all, order statistics are picked by a
-# distributed running sum instead of on the driver.
-DRIVER_PICK_LIMIT = 200_000
 
 
 def _bracket_probs(p: float, accuracy: int) -> tuple[float, float]:
@@ -79,11 +79,7 @@ def exact_quantiles(df: DataFrame, columns, probs, accuracy: int = DEFAULT_ACCUR
             targets.append([len(targets), i, p, lo_rank, hi_rank, pos, b_lo, b_hi])
 
     if targets:
-        # Each bracket spans at most about 8 n / accuracy ranks, so this bounds
-        # the distinct values the second pass can return.
-        bound = sum(8 * first[f"n{t[1]}"] / accuracy + 2 for t in targets)
-        pick = _pick_on_driver if bound <= DRIVER_PICK_LIMIT else _pick_ranks
-        picked = pick(df, columns, targets)
+        picked = _pick_ranks(df, columns, targets)
         failed = [t for t in targets if t[0] not in picked]
         if failed:
             # The sketch bound did not hold for these (possible only for tiny
@@ -120,52 +116,34 @@ def _bracket_counts(df: DataFrame, columns, targets) -> DataFrame:
     return kept.groupBy("t", "v").agg(F.count(F.lit(1)).alias("c"))
 
 
-def _pick_on_driver(df: DataFrame, columns, targets) -> dict:
-    """Order statistics from the bracketed counts, collected (their number is bounded)."""
-    rows = _bracket_counts(df, columns, targets).collect()
-    by_target: dict = {}
-    for r in rows:
-        by_target.setdefault(r.t, []).append((r.v, r.c))
-    found = {}
-    for tid, _i, _p, lo_rank, hi_rank, _pos, _b_lo, _b_hi in targets:
-        vals = by_target.get(tid, [])
-        below = sum(c for v, c in vals if v is None)
-        cum = below
-        got = [None, None]
-        for v, c in sorted((v, c) for v, c in vals if v is not None):
-            if got[0] is None and cum <= lo_rank < cum + c:
-                got[0] = v
-            if got[1] is None and cum <= hi_rank < cum + c:
-                got[1] = v
-            cum += c
-        if below <= lo_rank and got[0] is not None and got[1] is not None:
-            found[tid] = tuple(got)
-    return found
-
-
 def _pick_ranks(df: DataFrame, columns, targets) -> dict:
-    """For each target, the values at its lower and upper rank, if bracketed,
-    picked by a running sum partitioned by target."""
-    counts = _bracket_counts(df, columns, targets)
-    ranks = df.sparkSession.createDataFrame(
-        [(t[0], t[3], t[4]) for t in targets], "t int, lo_rank long, hi_rank long")
-    w = Window.partitionBy("t").orderBy(F.col("v").asc_nulls_first()).rowsBetween(
+    """For each target, the values at its lower and upper rank, if bracketed."""
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = fresh_work_dir(spark, "quantile-brackets")
+    (_bracket_counts(df, columns, targets)
+        .repartitionByRange(parts, F.col("t"), F.col("v").asc_nulls_first())
+        .withColumn("part", F.spark_partition_id()).write.parquet(path))
+    counts = spark.read.schema("t int, v double, c long, part int").parquet(path)
+    # At most one row for each target and partition.
+    totals = sorted(tuple(r) for r in counts.groupBy("t", "part").agg(F.sum("c")).collect())
+    wanted, before = [], {}
+    ranks = {t[0]: (t[3], t[4]) for t in targets}
+    for t, part, n in totals:
+        start = before.get(t, 0)
+        before[t] = start + n
+        wanted += [(t, part, start, rank) for rank in sorted(set(ranks[t])) if start <= rank < start + n]
+    if not wanted:
+        return {}
+    w = Window.partitionBy("t", "part", "rank").orderBy(F.col("v").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumn("cum", F.sum("c").over(w)).withColumn("prev", F.col("cum") - F.col("c"))
-    hits = (ranked.join(F.broadcast(ranks), "t")
-                  .where(F.col("v").isNotNull()
-                         & (((F.col("prev") <= F.col("lo_rank")) & (F.col("lo_rank") < F.col("cum")))
-                            | ((F.col("prev") <= F.col("hi_rank")) & (F.col("hi_rank") < F.col("cum")))))
-                  .select("t", "v", "prev", "cum", "lo_rank", "hi_rank")
-                  .collect())
-    found: dict = {}
-    for r in hits:
-        entry = found.setdefault(r.t, [None, None])
-        if r.prev <= r.lo_rank < r.cum:
-            entry[0] = r.v
-        if r.prev <= r.hi_rank < r.cum:
-            entry[1] = r.v
-    return {t: tuple(v) for t, v in found.items() if v[0] is not None and v[1] is not None}
+    places = F.broadcast(spark.createDataFrame(wanted, "t int, part int, start long, rank long"))
+    hits = (counts.join(places, ["t", "part"]).withColumn("stop", F.col("start") + F.sum("c").over(w))
+                  .where((F.col("rank") < F.col("stop")) & (F.col("rank") >= F.col("stop") - F.col("c")))
+                  .select("t", "rank", "v").collect())
+    value = {(r.t, r.rank): r.v for r in hits if r.v is not None}
+    return {t: (value[t, lo], value[t, hi]) for t, (lo, hi) in ranks.items()
+            if (t, lo) in value and (t, hi) in value}
 
 
 def quantile_rows(df: DataFrame, columns, probs, accuracy: int = DEFAULT_ACCURACY) -> list:

@@ -39,6 +39,7 @@ from riskbook.functions.ratings import (
 from riskbook.operators import bureau as bureau_ops
 from riskbook.operators import profiling
 from riskbook.operators.quantiles import approx_quantiles
+from riskbook.session import complete_version, new_version, publish
 from riskbook.sources.extracts import (
     TYPED_BUREAU_CTE,
     TYPED_LOANS_CTE,
@@ -309,8 +310,10 @@ SELECT raw, n_lines, cleaned, {sql_status_number('cleaned')} AS Estado_Credito_N
 
 
 def unparseable_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per numeric column of both extracts: nulls, missing spellings, unreadable and valid values."""
+    """Per numeric column of both extracts: nulls, missing spellings, unreadable
+    and valid values. The lines with an unreadable value are written aside."""
     loans, bureau = read_loans(spark, data_dir), read_bureau(spark, data_dir)
+    publish(unreadable_value_lines(spark, data_dir), "unreadable-lines", data_dir)
     return (profiling.unparseable_counts(loans, "loan_extract", LOAN_NUMERIC_COLUMNS)
             .unionByName(profiling.unparseable_counts(bureau, "bureau_extract",
                                                       BUREAU_NUMERIC_COLUMNS)))
@@ -626,6 +629,9 @@ def explore(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
 
 
 def explore_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exploratory stage, writing its thirteen reports to the work area."""
-    from riskbook.session import fresh_work_dir
-    return explore(spark, data_dir, fresh_work_dir(spark, "explore"))
+    """The exploratory stage. Its thirteen reports become the job's newest version
+    for this source folder, in place of any earlier one."""
+    version = new_version(spark, "explore", data_dir)
+    written = explore(spark, data_dir, version)
+    complete_version(spark, version)
+    return written

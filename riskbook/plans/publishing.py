@@ -21,7 +21,7 @@ from riskbook.operators import segments as seg
 from riskbook.operators.bureau import customer_worst_rating
 from riskbook.operators.joins import left_join
 from riskbook.plans import segmentation as sg
-from riskbook.session import fresh_work_dir
+from riskbook.session import complete_version, fresh_work_dir, new_version
 from riskbook.functions.ratings import sql_rating_code, sql_rating_label
 from riskbook.sources.extracts import (
     TYPED_BUREAU_CTE,
@@ -32,6 +32,7 @@ from riskbook.sources.extracts import (
 )
 
 MART_TABLE = "segment_mart"
+STAGED_ROWS = 500_000
 MART_COLUMNS = [c.split()[0] for c in MART_SCHEMA_DDL.split(", ")]
 
 # ---------------------------------------------------------------------------
@@ -80,9 +81,11 @@ def segment_portfolio(spark: SparkSession, data_dir: str, out: str | None = None
     report for k = 2..10; the segment profile, the status crosstab (one
     column per status) and purity reports; the final model's scorecard; and
     the fitted preparation statistics and centroids. Returns the assignment
-    table as written.
+    table as written. Without ``out``, the outputs become the job's newest
+    version for this source folder, where ``saved_model`` finds the model.
     """
-    out = out or fresh_work_dir(spark, "segment-portfolio")
+    version = None if out else new_version(spark, sg.PORTFOLIO_JOB, data_dir)
+    out = out or version
     fit = sg.fit_segmentation(spark, data_dir)
     fit.prep.save(spark, f"{out}/model/preparation")
     fit.model.save(spark, f"{out}/model/centroids")
@@ -93,42 +96,39 @@ def segment_portfolio(spark: SparkSession, data_dir: str, out: str | None = None
     seg.status_crosstab_wide(crosstab).write.mode("overwrite").parquet(f"{out}/status_crosstab")
     sg.segment_purity(spark, data_dir).write.mode("overwrite").parquet(f"{out}/segment_purity")
     sg.model_scorecard(spark, data_dir).write.mode("overwrite").parquet(f"{out}/scorecard")
+    if version:
+        complete_version(spark, version)
     return written
 
 
 def attach_segments_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan line's segment number and name, matched by line number.
 
-    The assignment table is written and read back. If any line has no
-    segment, or more than one, the result is empty.
+    The assignment table is written and read back. Fails if any line has no
+    segment, or more than one.
     """
     written = write_assignments(spark, data_dir, fresh_work_dir(spark, "assignments"))
     return attach_by_line(typed_loans(spark, data_dir), written,
                           read_segment_labels(spark, data_dir))
 
 
-def segment_names(labels: DataFrame, k: int = sg.FINAL_K) -> DataFrame:
-    """(cluster, cluster_nombre) for the cluster numbers 0..k-1, for broadcast.
-
-    The label table's cluster number is unique, so keeping only the numbers
-    a k-segment model can give bounds the broadcast at k rows whatever the
-    table holds.
-    """
-    c = F.col("cluster").cast("bigint")
-    return F.broadcast(labels.where(c.between(0, k - 1))
-                             .select(c.alias("cluster"), "cluster_nombre"))
+def segment_names(labels: DataFrame) -> DataFrame:
+    """(cluster, cluster_nombre) of every row of the label table."""
+    return labels.select(F.col("cluster").cast("bigint").alias("cluster"), "cluster_nombre")
 
 
 def attach_by_line(loans: DataFrame, written: DataFrame, labels: DataFrame) -> DataFrame:
+    """Raises ValueError, naming a line, unless every line has exactly one segment."""
     per_line = written.groupBy("line_no").agg(F.count(F.lit(1)).alias("n_seg"),
                                               F.first("cluster").alias("cluster"))
     joined = loans.select("line_no", "Cliente").join(per_line, "line_no", "left")
-    bad = joined.where(F.col("n_seg").isNull() | (F.col("n_seg") != 1)).limit(1).count()
+    bad = joined.where(F.col("n_seg").isNull() | (F.col("n_seg") != 1)).first()
+    if bad:
+        raise ValueError(f"line {bad.line_no} has {bad.n_seg or 0} segments, not one")
     names = segment_names(labels)
-    out = (joined.select("line_no", "Cliente", F.col("cluster").cast("bigint").alias("cluster"))
-                 .join(names, "cluster", "left")
-                 .select("line_no", "Cliente", "cluster", "cluster_nombre"))
-    return out.limit(0) if bad else out
+    return (joined.select("line_no", "Cliente", F.col("cluster").cast("bigint").alias("cluster"))
+                  .join(names, "cluster", "left")
+                  .select("line_no", "Cliente", "cluster", "cluster_nombre"))
 
 
 # ---------------------------------------------------------------------------
@@ -194,8 +194,12 @@ def build_segment_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_export(df: DataFrame, path: str) -> str:
-    """Write ``df`` as UTF-8 comma-separated text with a header, values unaltered."""
-    (df.write.mode("overwrite")
+    """Write ``df`` as UTF-8 comma-separated text with a header, values unaltered.
+
+    Quoted values may hold line breaks, so a reader cannot split a file; files
+    are kept short instead.
+    """
+    (df.write.option("maxRecordsPerFile", STAGED_ROWS)
        .option("header", True).option("encoding", "UTF-8")
        .option("escape", '"').option("nullValue", "").option("emptyValue", '""')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
@@ -208,14 +212,23 @@ def load_table(spark: SparkSession, staged: str, table: str, schema_ddl: str = M
     """Load staged text into a catalog table under a fixed schema, replacing it.
 
     The header is skipped and columns bind by position to the schema; the
-    parser fails on any value that does not fit its column type.
+    parser fails on any value that does not fit its column type. The new copy is
+    complete before the table is pointed at it, so a load that fails or stops
+    leaves the table as it was, and a repeated load finds nothing in its way.
     """
     df = (spark.read.schema(schema_ddl)
                .option("header", True).option("mode", "FAILFAST").option("escape", '"')
                .option("nullValue", "").option("enforceSchema", True)
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+               .option("multiLine", True)
                .csv(staged))
-    df.write.mode("overwrite").saveAsTable(table)
+    copy = fresh_work_dir(spark, f"table-{table}")
+    df.write.parquet(copy)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{copy}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=copy, source="parquet", schema=df.schema)
     return spark.table(table)
 
 

@@ -36,9 +36,11 @@ from riskbook.operators.features import (
     feature_matrix,
     fit_preparation,
 )
-from riskbook.session import checkpoint, spread_for_cores
+from riskbook.session import checkpoint, publish, source_stamp, spread_for_cores
 from riskbook.sources.extracts import TYPED_BUREAU_CTE, TYPED_LOANS_CTE, typed_bureau, typed_loans
 
+#: Name under which a full segmentation run keeps its outputs.
+PORTFOLIO_JOB = "segment-portfolio"
 FINAL_K = 4
 SEED = 42
 FINAL_STARTS = 15
@@ -65,7 +67,9 @@ _FITS: dict = {}
 
 
 def _key(spark, data_dir, *params):
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), *params)
+    """Fits are shared within a session as long as the input files stay the same."""
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/") + "@" + source_stamp(spark, data_dir),
+            *params)
 
 
 def prepare_features(spark: SparkSession, data_dir: str) -> SegmentationFit:
@@ -374,7 +378,7 @@ def segment_silhouette_by_segment(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def k_sweep_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inertia and the three sample scores for k = 2..10."""
+    """Inertia and the three sample scores for k = 2..10, written as a report."""
     key = _key(spark, data_dir, "sweep-metrics")
     if key not in _FITS:
         models = sweep(spark, data_dir)
@@ -383,9 +387,9 @@ def k_sweep_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         _FITS[key] = [(int(k), float(models[k].inertia), scores[k]["silhouette"],
                        scores[k]["davies_bouldin"], scores[k]["calinski_harabasz"])
                       for k in sorted(models)]
-    return spark.createDataFrame(
+    return publish(spark.createDataFrame(
         _FITS[key], "k int, inercia double, silhouette double, davies_bouldin double, "
-                    "calinski_harabasz double")
+                    "calinski_harabasz double").coalesce(1), "k-sweep-report", data_dir)
 
 
 def best_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,11 +419,12 @@ def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per segment: rounded means of the unscaled features, size and share."""
+    """Per segment: rounded means of the unscaled features, size and share,
+    written as a report."""
     fit = fit_segmentation(spark, data_dir)
     labels = km.assign(fit.prepared, fit.model).select("line_no", "cluster")
     unscaled = fit.prep.unscaled(fit.matrix).join(labels, "line_no")
-    return seg.segment_profile(unscaled, FEATURES)
+    return publish(seg.segment_profile(unscaled, FEATURES), "segment-profile-report", data_dir)
 
 
 def segment_profile_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,11 +432,12 @@ def segment_profile_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_status_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segments against cleaned loan status, with row shares for known statuses."""
+    """Segments against cleaned loan status, with row shares for known statuses,
+    written as a report."""
     fit = fit_segmentation(spark, data_dir)
     labels = km.assign(fit.prepared, fit.model).select("line_no", "cluster")
     lines = labels.join(fit.loans.select("line_no", "Estado_Credito"), "line_no")
-    return seg.status_crosstab(lines)
+    return publish(seg.status_crosstab(lines), "status-crosstab-report", data_dir)
 
 
 def segment_purity(spark: SparkSession, data_dir: str) -> DataFrame:

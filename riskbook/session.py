@@ -9,9 +9,11 @@ fall back to a folder under the SQL warehouse.
 
 from __future__ import annotations
 
+import hashlib
+import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins and
 # coalesces partitions at run time and splits skewed join partitions (a single
@@ -56,6 +58,8 @@ def work_root(spark: SparkSession) -> str:
         if current:
             # The context appends a random child folder; its parent is the root.
             root = current.rsplit("/", 1)[0]
+        elif not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         else:
             warehouse = spark.conf.get("spark.sql.warehouse.dir")
             root = warehouse.rstrip("/") + "/_riskbook_work"
@@ -69,6 +73,60 @@ def fresh_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def source_stamp(spark: SparkSession, data_dir: str, tables=("loan_extract", "bureau_extract")) -> str:
+    """Changes whenever the files of the tables do: a digest of their names,
+    sizes and times of change."""
+    seen = []
+    for table in tables:
+        files, path = _file_system(spark, f"{data_dir.rstrip('/')}/{table}.parquet")
+        if files.exists(path):
+            seen += sorted((f.getPath().getName(), f.getLen(), f.getModificationTime())
+                           for f in files.listStatus(path))
+    return hashlib.sha256(repr(seen).encode()).hexdigest()[:16]
+
+
+def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where a job keeps its outputs for one source folder: the same in every session."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/{job}/{source}"
+
+
+def new_version(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A new folder for one run's outputs, unseen by readers until it is completed."""
+    return f"{job_folder(spark, job, data_dir)}/{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
+
+
+def complete_version(spark: SparkSession, version: str) -> None:
+    """From now on ``latest_version`` finds this version instead of earlier ones."""
+    files, marker = _file_system(spark, f"{version}/_COMPLETE")
+    files.create(marker, True).close()
+
+
+def latest_version(spark: SparkSession, job: str, data_dir: str) -> str | None:
+    """The newest completed outputs of a job for a source folder, if there are any."""
+    folder = job_folder(spark, job, data_dir)
+    files, path = _file_system(spark, folder)
+    if not files.exists(path):
+        return None
+    names = sorted((f.getPath().getName() for f in files.listStatus(path)), reverse=True)
+    return next((f"{folder}/{name}" for name in names
+                 if files.exists(_file_system(spark, f"{folder}/{name}/_COMPLETE")[1])), None)
+
+
+def publish(df: DataFrame, job: str, data_dir: str) -> DataFrame:
+    """Write ``df`` as the job's newest output and return it read back."""
+    spark = df.sparkSession
+    version = new_version(spark, job, data_dir)
+    df.write.parquet(f"{version}/rows")
+    complete_version(spark, version)
+    return spark.read.schema(df.schema).parquet(f"{version}/rows")
+
+
 def checkpoint(df, eager: bool = True):
     """Cut the lineage of ``df`` by writing it to the reliable checkpoint folder.
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskbook.plans import publishing as pub
+from riskbook.session import fresh_work_dir
 from riskbook.sources.extracts import read_segment_labels, typed_loans
 from tests.helpers import assert_same_rows, duck
 
@@ -43,16 +44,36 @@ def test_attach_by_line_fails_on_a_line_with_two_segments(spark, small_dir):
     written = pub.assignments(spark, small_dir)
     doubled = written.unionByName(written.limit(1).withColumn("cluster", F.lit(9)))
     labels = read_segment_labels(spark, small_dir)
-    assert pub.attach_by_line(loans, doubled, labels).count() == 0
+    with pytest.raises(ValueError, match="2 segments"):
+        pub.attach_by_line(loans, doubled, labels)
     missing = written.where(F.col("line_no") != F.lit(loans.first().line_no))
-    assert pub.attach_by_line(loans, missing, labels).count() == 0
+    with pytest.raises(ValueError, match="0 segments"):
+        pub.attach_by_line(loans, missing, labels)
 
 
-def test_segment_names_bounded_by_model_segments(spark):
-    labels = spark.createDataFrame(
-        [(0, "a"), (1, "b"), (3, "d"), (7, "far"), (-1, "neg")], "cluster int, cluster_nombre string")
-    got = sorted(tuple(r) for r in pub.segment_names(labels).collect())
-    assert got == [(0, "a"), (1, "b"), (3, "d")]
+def test_every_label_row_names_its_segment(spark):
+    labels = spark.createDataFrame([(0, "a"), (7, "far")], "cluster int, cluster_nombre string")
+    assert sorted(tuple(r) for r in pub.segment_names(labels).collect()) == [(0, "a"), (7, "far")]
+
+
+def test_load_repeats_keeps_text_and_survives_a_bad_value(spark):
+    # Made-up text with a line break, a quote, a comma and outer blanks.
+    text = ' a "b",\nc '
+    rows = spark.createDataFrame([(1, text), (2, None)], "n int, text string")
+    ddl = "n INT, text STRING"
+    for name in ("load-first", "load-second"):
+        staged = pub.stage_export(rows, fresh_work_dir(spark, name))
+        loaded = pub.load_table(spark, staged, "load_test", ddl)
+        assert sorted(tuple(r) for r in loaded.collect()) == [(1, text), (2, None)]
+    # As after a restart: the catalog has forgotten the table, its files are still there.
+    spark.sql("DROP TABLE load_test")
+    assert pub.load_table(spark, staged, "load_test", ddl).count() == 2
+    bad = pub.stage_export(spark.createDataFrame([("x", "y")], "n string, text string"),
+                           fresh_work_dir(spark, "load-bad"))
+    with pytest.raises(Exception):
+        pub.load_table(spark, bad, "load_test", ddl)
+    assert spark.table("load_test").count() == 2
+    assert pub.audit_table(spark, "load_test").first() == (2, 2)
 
 
 def test_reconciliation_passes(spark, small_dir):
