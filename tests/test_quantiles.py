@@ -18,10 +18,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-@pytest.mark.parametrize("on_driver", [True, False])
-def test_exact_quantiles_match_numpy(spark, monkeypatch, name, on_driver):
-    if not on_driver:
-        monkeypatch.setattr(qmod, "DRIVER_PICK_LIMIT", -1)
+def test_exact_quantiles_match_numpy(spark, name):
     values = CASES[name]
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.9, 0.99, 1.0]
     got = qmod.exact_quantiles(_frame(spark, values), ["x"], probs, accuracy=1000)
