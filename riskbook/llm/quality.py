@@ -10,11 +10,10 @@ expression that scores any number of documents without a model object.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import isfinite
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,6 +98,11 @@ class Rule:
             holds = holds & ((values[at] <= value) if upper else (values[at] > value))
         return holds.cast("double")
 
+    def holds(self, values: np.ndarray) -> np.ndarray:
+        """The same for rows of statistics."""
+        return np.all([values[:, at] <= value if upper else values[:, at] > value
+                       for at, upper, value in self.bounds], axis=0)
+
     def __str__(self) -> str:
         return " and ".join(f"{STATISTICS[at]} {'<=' if upper else '>'} {value:.4g}"
                             for at, upper, value in self.bounds)
@@ -141,30 +145,54 @@ def _merged(bounds: tuple) -> tuple:
     return tuple((at, upper, value) for (at, upper), value in sorted(tightest.items()))
 
 
+def lasso_logistic(held: np.ndarray, label: np.ndarray, penalty: float, steps: int = 3_000,
+                   precision: float = 1e-6) -> tuple[float, np.ndarray]:
+    """Intercept and weights that minimise the mean logistic loss plus ``penalty``
+    times the weights' absolute sum, by accelerated proximal descent."""
+    design = np.column_stack([held, np.ones(len(held))])
+    step = 4 * len(design) / np.linalg.eigvalsh(design.T @ design)[-1]
+    shrink = np.append(np.full(held.shape[1], penalty * step), 0.0)
+    weights, ahead, pace = np.zeros(len(shrink)), np.zeros(len(shrink)), 1.0
+    for _ in range(steps):
+        likely = 1 / (1 + np.exp(-np.clip(design @ ahead, -500, 500)))
+        free = ahead - step * (design.T @ (likely - label)) / len(design)
+        new = np.sign(free) * np.maximum(np.abs(free) - shrink, 0)
+        change = new - weights
+        if (ahead - new) @ change > 0:
+            pace = 1.0  # the momentum points uphill
+        faster = (1 + np.sqrt(1 + 4 * pace * pace)) / 2
+        weights, ahead, pace = new, new + (pace - 1) / faster * change, faster
+        if np.abs(change).max() < precision:
+            break
+    return float(weights[-1]), weights[:-1]
+
+
 def fit_rules(labelled: DataFrame, trees: int = 12, depth: int = 3, penalty: float = 0.002,
               seed: int = 7) -> RuleModel:
     """Fit rules to columns ``statistics`` and ``label`` (0.0 or 1.0).
 
+    The rows must be a bounded sample: trees grow in the cluster, but the rules'
+    weights are fitted in one place, where a pass takes milliseconds.
     With a single label, or no row at all, the model is a constant: the label's
     smoothed share.
     """
     rows = stored(labelled.select("statistics", "label"), "quality-training")
-    n, ones = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
-    if not 0 < ones < n:
-        share = (ones + 0.5) / (n + 1)
+    known = rows.toPandas()
+    label = known["label"].to_numpy(np.float64)
+    if len(set(label)) < 2:
+        share = (label.sum() + 0.5) / (len(label) + 1)
         return RuleModel(float(np.log(share / (1 - share))), ())
     vectors = rows.select(array_to_vector("statistics").alias("features"), "label")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, subsamplingRate=0.7,
                                     maxBins=64).fit(vectors)
     rules = list(dict.fromkeys(rule for tree in forest.trees
                                for rule in tree_rules(tree._call_java("rootNode"))))
-    held = rows.select(array_to_vector(F.array(*[r.column(F.col("statistics")) for r in rules]))
-                       .alias("features"), "label")
-    fitted = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=60,
-                                standardization=False).fit(held)
-    weights = fitted.coefficients.toArray()
-    return RuleModel(float(fitted.intercept), tuple(
-        (rule, float(w)) for rule, w in zip(rules, weights) if w and isfinite(w)))
+    if not rules:  # no statistic tells the labels apart
+        return RuleModel(float(np.log(label.mean() / (1 - label.mean()))), ())
+    values = np.stack(known["statistics"].to_numpy())
+    held = np.column_stack([rule.holds(values) for rule in rules]).astype(np.float64)
+    intercept, weights = lasso_logistic(held, label, penalty)
+    return RuleModel(intercept, tuple((rule, float(w)) for rule, w in zip(rules, weights) if w))
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
@@ -175,7 +203,8 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> RuleModel:
     """Learn from documents (doc_id, text) that have a non-null quality label.
 
-    Documents labelled more than once take their lowest label.
+    Documents labelled more than once take their lowest label; of rows that share
+    a doc_id one is learnt from, so there are never more than ``rows``.
     """
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
         F.min("quality").cast("double").alias("label"))
@@ -186,7 +215,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) if total > rows else chosen
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return fit_rules(with_statistics(texts))
+    return fit_rules(with_statistics(texts).groupBy("doc_id").agg(
+        F.min("statistics").alias("statistics"), F.min("label").alias("label")))
 
 
 def score_documents(docs: DataFrame, model: RuleModel, keep_from: float = KEEP_FROM) -> DataFrame:
