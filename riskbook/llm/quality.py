@@ -148,14 +148,21 @@ def _merged(bounds: tuple) -> tuple:
 def lasso_logistic(held: np.ndarray, label: np.ndarray, penalty: float, steps: int = 3_000,
                    precision: float = 1e-6) -> tuple[float, np.ndarray]:
     """Intercept and weights that minimise the mean logistic loss plus ``penalty``
-    times the weights' absolute sum, by accelerated proximal descent."""
-    design = np.column_stack([held, np.ones(len(held))])
-    step = 4 * len(design) / np.linalg.eigvalsh(design.T @ design)[-1]
+    times the weights' absolute sum, by accelerated proximal descent.
+
+    ``held`` tells which rules hold in each row. Rows in which the same rules hold
+    are summed up first; they are far fewer than the rows.
+    """
+    _, first, which = np.unique(np.packbits(held.astype(bool), axis=1), axis=0,
+                                return_index=True, return_inverse=True)
+    rows, ones = np.bincount(which.ravel()), np.bincount(which.ravel(), weights=label)
+    design = np.column_stack([held[first], np.ones(len(first))]).astype(np.float64)
+    step = 4 * len(held) / np.linalg.eigvalsh(design.T @ (design * rows[:, None]))[-1]
     shrink = np.append(np.full(held.shape[1], penalty * step), 0.0)
     weights, ahead, pace = np.zeros(len(shrink)), np.zeros(len(shrink)), 1.0
     for _ in range(steps):
         likely = 1 / (1 + np.exp(-np.clip(design @ ahead, -500, 500)))
-        free = ahead - step * (design.T @ (likely - label)) / len(design)
+        free = ahead - step * (design.T @ (rows * likely - ones)) / len(held)
         new = np.sign(free) * np.maximum(np.abs(free) - shrink, 0)
         change = new - weights
         if (ahead - new) @ change > 0:
@@ -190,7 +197,7 @@ def fit_rules(labelled: DataFrame, trees: int = 12, depth: int = 3, penalty: flo
     if not rules:  # no statistic tells the labels apart
         return RuleModel(float(np.log(label.mean() / (1 - label.mean()))), ())
     values = np.stack(known["statistics"].to_numpy())
-    held = np.column_stack([rule.holds(values) for rule in rules]).astype(np.float64)
+    held = np.column_stack([rule.holds(values) for rule in rules])
     intercept, weights = lasso_logistic(held, label, penalty)
     return RuleModel(intercept, tuple((rule, float(w)) for rule, w in zip(rules, weights) if w))
 
