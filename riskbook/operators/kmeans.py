@@ -191,6 +191,7 @@ def fit_kmeans(df: DataFrame, features, ks=(4,), n_starts: int = 15, seed: int =
     ks = sorted(set(int(k) for k in ks))
     starts = list(range(n_starts))
     df = df.select(row_id, *features)
+    shifts = _magnitude_shifts(df, features)
     sequences = _seed_centres(df, features, starts, max(ks), seed, row_id)
     models = {}  # model id -> state
     for k in ks:
@@ -202,7 +203,7 @@ def fit_kmeans(df: DataFrame, features, ks=(4,), n_starts: int = 15, seed: int =
         active = [m for m, st in models.items() if not st["converged"] and st["iterations"] < max_iter]
         if not active:
             break
-        stats = _lloyd_pass(df, features, {m: models[m]["centroids"] for m in active}, row_id)
+        stats = _lloyd_pass(df, features, {m: models[m]["centroids"] for m in active}, shifts, row_id)
         for m in active:
             st = models[m]
             sums, counts, far, inertia = stats[m]
@@ -210,7 +211,7 @@ def fit_kmeans(df: DataFrame, features, ks=(4,), n_starts: int = 15, seed: int =
             moved = False
             for j, old in enumerate(st["centroids"]):
                 if counts.get(j, 0) > 0:
-                    c = [v / (counts[j] * SUM_SCALE) for v in sums[j]]
+                    c = [math.ldexp(v / (counts[j] * SUM_SCALE), e) for v, e in zip(sums[j], shifts)]
                 else:
                     c = list(far) if far is not None else old
                 if any(abs(a - b) > tol * max(1.0, abs(b)) for a, b in zip(c, old)):
@@ -226,7 +227,7 @@ def fit_kmeans(df: DataFrame, features, ks=(4,), n_starts: int = 15, seed: int =
     # sizes and inertia; refresh those with one more pass.
     stale = [m for m, st in models.items() if not st["converged"]]
     if stale:
-        stats = _lloyd_pass(df, features, {m: models[m]["centroids"] for m in stale}, row_id)
+        stats = _lloyd_pass(df, features, {m: models[m]["centroids"] for m in stale}, shifts, row_id)
         for m in stale:
             _sums, counts, _far, inertia = stats[m]
             models[m]["sizes"] = [counts.get(j, 0) for j in range(models[m]["k"])]
@@ -255,8 +256,9 @@ def fit_kmeans(df: DataFrame, features, ks=(4,), n_starts: int = 15, seed: int =
 FINE_BITS = 40
 COARSE_BITS = 16
 SUM_SCALE = 2 ** FINE_BITS
-# Largest magnitude of a coordinate whose coarse part fits in 61 bits.
-SUM_LIMIT = float(2 ** 45)
+# A coordinate below 2**45 has a coarse part that fits in 61 bits. A feature with
+# larger values is halved as often as it takes, which costs no precision.
+MAGNITUDE_BITS = 45
 # The coarse part travels as a high part (a >> 31, below 2**30) and a low
 # part (a & LOW31, below 2**31), so that every part sums in 64 bits over up to
 # 2**32 rows per task; across tasks Spark sums them as decimals.
@@ -264,6 +266,14 @@ LOW_BITS = 31
 LOW31 = (1 << LOW_BITS) - 1
 
 
+def _magnitude_shifts(df, features) -> list[int]:
+    """How often each feature must be halved for its sums to be exact."""
+    largest = df.agg(*[F.max(F.abs(f)).alias(f) for f in features]).first()
+    if any(v is not None and math.isinf(v) for v in largest):
+        raise ValueError("features must be finite")
+    return [max(0, math.frexp(v or 0.0)[1] - MAGNITUDE_BITS) for v in largest]
+
+
 def _exact_parts(X):
     """(a, b) integer arrays with x = a / 2**16 + b / 2**40 up to 2**-41."""
     a = np.rint(X * float(2 ** COARSE_BITS))
@@ -285,7 +295,8 @@ def _squared_distances(cols, C):
     return D
 
 
-def _lloyd_pass(df, features, centroids_by_model: dict, row_id: str = "line_no") -> dict:
+def _lloyd_pass(df, features, centroids_by_model: dict, shifts: list[int],
+                row_id: str = "line_no") -> dict:
     """One pass over the data for every model at once.
 
     Each task labels its rows under every model (nearest centroid, ties to the
@@ -293,7 +304,8 @@ def _lloyd_pass(df, features, centroids_by_model: dict, row_id: str = "line_no")
     fixed-point coordinate sums (high, low and remainder parts), the summed
     squared distance and its farthest row (ties to the smaller row id).
     Spark sums these partial rows by (model, cluster).
-    Returns {model: (sums, counts, far, inertia)}, sums in SUM_SCALE units.
+    Returns {model: (sums, counts, far, inertia)}, sums in SUM_SCALE units of the
+    features halved ``shifts`` times.
     """
     d = len(features)
     mids = list(centroids_by_model)
@@ -316,10 +328,8 @@ def _lloyd_pass(df, features, centroids_by_model: dict, row_id: str = "line_no")
             n = len(X)
             if not n:
                 continue
-            if np.abs(X).max() >= SUM_LIMIT:
-                raise ValueError(f"a feature value reaches {SUM_LIMIT:g}; scale the features first")
             ids = b[row_id].to_numpy(dtype=np.int64)
-            A, B = _exact_parts(X)
+            A, B = _exact_parts(np.ldexp(X, -np.array(shifts)))
             P = np.concatenate([A >> LOW_BITS, A & LOW31, B], axis=1)
             cols = [np.ascontiguousarray(X[:, i:i + 1]) for i in range(d)]
             for m, C in zip(mids, cents):

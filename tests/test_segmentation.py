@@ -144,6 +144,17 @@ def test_kmeans_models_identical_under_any_partitioning(spark):
             assert other[k].start == first.start
 
 
+def test_kmeans_takes_values_of_any_size(spark):
+    df, _, _ = _blobs(spark, seed=5)
+    large = df.selectExpr("line_no", "x * pow(2D, 60) AS x", "y")
+    small = df.selectExpr("line_no", "x", "y * pow(2D, -60) AS y")
+    a = km.fit_kmeans(large, ["x", "y"], ks=[2], n_starts=2, seed=7, max_iter=60)[2]
+    b = km.fit_kmeans(small, ["x", "y"], ks=[2], n_starts=2, seed=7, max_iter=60)[2]
+    assert a.sizes == b.sizes
+    np.testing.assert_allclose([c[0] / 2.0 ** 60 for c in a.centroids],
+                               [c[0] for c in b.centroids], rtol=1e-9)
+
+
 def test_exact_parts_reconstruct_values():
     X = np.array([[0.0, -0.0, 1.5, -2.75, 1e-13, 123456789.123, -3.3e13, 2.0 ** -41]])
     a, b = km._exact_parts(X)
