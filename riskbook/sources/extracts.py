@@ -44,42 +44,44 @@ def read_segment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SEGMENT_LABEL_TABLE)
 
 
+def _present(raw: DataFrame, names) -> list[str]:
+    """Those of ``names`` that ``raw`` has; Spark ignores case in column names."""
+    held = {c.lower() for c in raw.columns}
+    return [c for c in names if c.lower() in held]
+
+
 def type_loans(raw: DataFrame) -> DataFrame:
     """Typed loan table: one row per extract line, repeated lines kept.
 
-    Two projections: the first cleans every text value, the second reads
+    Columns that the delivery lacks are left out. Two projections: the first cleans every text value, the second reads
     numbers and ids from the cleaned text, so each value is cleaned once.
     """
-    text_cols = LOAN_TEXT_COLUMNS + LOAN_NUMERIC_COLUMNS + LOAN_CATEGORY_COLUMNS
+    text_cols = _present(raw, LOAN_TEXT_COLUMNS + LOAN_NUMERIC_COLUMNS + LOAN_CATEGORY_COLUMNS)
     cleaned = raw.select(F.col("line_no").cast("bigint").alias("line_no"),
                          *[clean_text(c).alias(c) for c in text_cols])
-    cols = [F.col("line_no"),
-            F.col("Cliente"),
-            read_id(F.col("Cliente")).alias("Cliente_id"),
-            F.col("Codigo_Cliente_Sbs"),
-            read_id(F.col("Codigo_Cliente_Sbs")).alias("Sbs_id")]
-    cols += [F.col(c) for c in LOAN_TEXT_COLUMNS[2:]]
-    cols += [read_number(F.col(c)).alias(c) for c in LOAN_NUMERIC_COLUMNS]
-    cols += [F.col(c) for c in LOAN_CATEGORY_COLUMNS]
+    ids = {"Cliente": "Cliente_id", "Codigo_Cliente_Sbs": "Sbs_id"}
+    cols = [F.col("line_no")]
+    for c in text_cols:
+        cols.append(read_number(F.col(c)).alias(c) if c in LOAN_NUMERIC_COLUMNS else F.col(c))
+        if c in ids:
+            cols.append(read_id(F.col(c)).alias(ids[c]))
     return cleaned.select(*cols)
 
 
 def type_bureau(raw: DataFrame) -> DataFrame:
-    """Typed bureau table: one row per report line, late and repeated lines kept."""
-    text_cols = BUREAU_TEXT_COLUMNS + BUREAU_NUMERIC_COLUMNS + ("Periodo",)
+    """Typed bureau table: one row per report line, late and repeated lines kept.
+
+    Columns that the delivery lacks are left out."""
+    text_cols = _present(raw, BUREAU_TEXT_COLUMNS + BUREAU_NUMERIC_COLUMNS + ("Periodo",))
     cleaned = raw.select(F.col("line_no").cast("bigint").alias("line_no"),
                          *[clean_text(c).alias(c) for c in text_cols],
-                         F.col("Fecha_Reporte"))
-    return cleaned.select(
-        F.col("line_no"),
-        F.col("Codigo_Cliente_Sbs"),
-        read_id(F.col("Codigo_Cliente_Sbs")).alias("Sbs_id"),
-        F.col("Entidad_Financiera"),
-        F.col("Tipo_Credito"),
-        *[read_number(F.col(c)).alias(c) for c in BUREAU_NUMERIC_COLUMNS],
-        F.col("Periodo"),
-        F.col("Fecha_Reporte"),
-    )
+                         *_present(raw, ["Fecha_Reporte"]))
+    cols = []
+    for c in cleaned.columns:
+        cols.append(read_number(F.col(c)).alias(c) if c in BUREAU_NUMERIC_COLUMNS else F.col(c))
+        if c == "Codigo_Cliente_Sbs":
+            cols.append(read_id(F.col(c)).alias("Sbs_id"))
+    return cleaned.select(*cols)
 
 
 def typed_loans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import pytest
 
+from riskbook.sources import extracts
 from riskbook.sources.extracts import (
     TYPED_BUREAU_SQL,
     TYPED_LOANS_SQL,
@@ -64,3 +65,12 @@ def test_number_reader_agrees_with_pattern(spark):
         assert t == (stripped or None), (v, t)
         want = float(stripped) if stripped and pattern.match(stripped) else None
         assert n == want, (v, n, want)
+
+
+def test_columns_that_a_delivery_lacks_are_left_out(spark, small_dir):
+    loans, report = extracts.read_loans(spark, small_dir), extracts.read_bureau(spark, small_dir)
+    whole = extracts.type_loans(loans)
+    part = extracts.type_loans(loans.drop("Abono_Mes6", "Codigo_Cliente_Sbs"))
+    assert part.columns == [c for c in whole.columns
+                            if c not in ("Abono_Mes6", "Codigo_Cliente_Sbs", "Sbs_id")]
+    assert "Tipo_Credito" not in extracts.type_bureau(report.drop("Tipo_Credito")).columns
