@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskbook.functions.parsing import percent
+from riskbook.functions.ratings import rating_code
 from riskbook.operators.joins import left_join
 
 # ---------------------------------------------------------------------------
@@ -244,6 +245,34 @@ def customer_exposure(loans: DataFrame, bureau: DataFrame) -> DataFrame:
                           .otherwise(F.lit(0)).cast("bigint").alias("Peor_Calificacion_Rcc"))
 
 
+def underrated_customers(loans: DataFrame, bureau: DataFrame) -> DataFrame:
+    """Customers whom another lender rates worse than this one does, with the debt
+    and the number of lenders behind the worse ratings.
+
+    Own rating codes run from 1 to 5 and bureau ratings from 0 to 4. Customers are
+    matched by the bureau code of their first line; without one, or with the
+    placeholder 0, they are left out. Report lines are summed up by debtor, lender
+    and rating before they meet the customers.
+    """
+    own = (loans.where(F.col("Cliente_id").isNotNull())
+                .groupBy("Cliente_id")
+                .agg(F.min_by("Sbs_id", "line_no").alias("Sbs_id"),
+                     F.coalesce(F.sum("Saldo_Vigente"), F.lit(0.0)).alias("saldo_vigente_total"),
+                     F.max(rating_code("Calificacion_Sbs")).alias("calificacion_cod"))
+                .where(F.col("Sbs_id") != 0))
+    rated = (bureau.where(F.col("Sbs_id") != 0)
+                   .groupBy("Sbs_id", "Entidad_Financiera", "Calificacion_Entidad")
+                   .agg(F.sum("Saldo").alias("saldo")))
+    worse = F.col("Calificacion_Entidad") + 1 > F.col("calificacion_cod")
+    return (own.join(rated, "Sbs_id")
+               .groupBy("Cliente_id", "Sbs_id", "saldo_vigente_total", "calificacion_cod")
+               .agg(F.max("Calificacion_Entidad").try_cast("bigint").alias("Peor_Calificacion_Rcc"),
+                    F.coalesce(F.sum(F.when(worse, F.col("saldo"))), F.lit(0.0)).alias("saldo_peor"),
+                    F.count_distinct(F.when(worse, F.col("Entidad_Financiera")))
+                     .alias("n_entidades_peor"))
+               .where(F.col("Peor_Calificacion_Rcc") + 1 > F.col("calificacion_cod")))
+
+
 def customer_worst_rating(loans: DataFrame, bureau: DataFrame) -> DataFrame:
     """Per customer, the worst rating published for all the customer's lines
     (first line's bureau code; 0 when absent or unmatched)."""
@@ -252,7 +281,6 @@ def customer_worst_rating(loans: DataFrame, bureau: DataFrame) -> DataFrame:
 
 def rating_alignment(loans: DataFrame, bureau: DataFrame) -> DataFrame:
     """Lines and customers per (own rating code, worst bureau rating) pair."""
-    from riskbook.functions.ratings import rating_code
     lines = loans.select("line_no", "Cliente_id", rating_code("Calificacion_Sbs").alias("code"))
     joined = left_join(lines, customer_worst_rating(loans, bureau), "Cliente_id")
     return (joined.groupBy("code", F.coalesce("Peor_Calificacion_Rcc", F.lit(0)).cast("bigint")

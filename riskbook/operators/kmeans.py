@@ -35,7 +35,7 @@ from __future__ import annotations
 
 import json
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -63,6 +63,11 @@ class KMeansModel:
     def k(self) -> int:
         return len(self.centroids)
 
+    def reordered(self, order) -> "KMeansModel":
+        """The same model with its clusters numbered in the given order."""
+        return replace(self, centroids=[self.centroids[j] for j in order],
+                       sizes=[self.sizes[j] for j in order])
+
     def to_json(self) -> str:
         return json.dumps(asdict(self))
 
@@ -204,16 +209,18 @@ def fit_kmeans(df: DataFrame, features, ks=(4,), n_starts: int = 15, seed: int =
         if not active:
             break
         stats = _lloyd_pass(df, features, {m: models[m]["centroids"] for m in active}, shifts, row_id)
+        emptied = {m: models[m]["centroids"] for m in active if len(stats[m][1]) < models[m]["k"]}
+        farthest = _farthest_rows(df, features, emptied, row_id) if emptied else {}
         for m in active:
             st = models[m]
-            sums, counts, far, inertia = stats[m]
+            sums, counts, inertia = stats[m]
             new = []
             moved = False
             for j, old in enumerate(st["centroids"]):
                 if counts.get(j, 0) > 0:
                     c = [math.ldexp(v / (counts[j] * SUM_SCALE), e) for v, e in zip(sums[j], shifts)]
                 else:
-                    c = list(far) if far is not None else old
+                    c = farthest.get(m, old)
                 if any(abs(a - b) > tol * max(1.0, abs(b)) for a, b in zip(c, old)):
                     moved = True
                 new.append(c)
@@ -229,7 +236,7 @@ def fit_kmeans(df: DataFrame, features, ks=(4,), n_starts: int = 15, seed: int =
     if stale:
         stats = _lloyd_pass(df, features, {m: models[m]["centroids"] for m in stale}, shifts, row_id)
         for m in stale:
-            _sums, counts, _far, inertia = stats[m]
+            _sums, counts, inertia = stats[m]
             models[m]["sizes"] = [counts.get(j, 0) for j in range(models[m]["k"])]
             models[m]["inertia"] = inertia
     best = {}
@@ -259,11 +266,16 @@ SUM_SCALE = 2 ** FINE_BITS
 # A coordinate below 2**45 has a coarse part that fits in 61 bits. A feature with
 # larger values is halved as often as it takes, which costs no precision.
 MAGNITUDE_BITS = 45
-# The coarse part travels as a high part (a >> 31, below 2**30) and a low
-# part (a & LOW31, below 2**31), so that every part sums in 64 bits over up to
-# 2**32 rows per task; across tasks Spark sums them as decimals.
+# The coarse part is summed as a high part (a >> 31, below 2**30) and a low part
+# (a & LOW31, below 2**31). Over a block of rows their sums stay below 2**53, so a
+# matrix product in doubles gives them exactly.
 LOW_BITS = 31
 LOW31 = (1 << LOW_BITS) - 1
+BLOCK_ROWS = 1 << 14
+# A task's total travels as three integers of 40 bits each (the first one signed),
+# which add up in 64 bits over up to 2**23 tasks.
+PIECE_BITS = 40
+PIECE = (1 << PIECE_BITS) - 1
 
 
 def _magnitude_shifts(df, features) -> list[int]:
@@ -295,109 +307,98 @@ def _squared_distances(cols, C):
     return D
 
 
+def _blocks(batches, features, row_id):
+    """(ids, features) arrays of at most BLOCK_ROWS rows each."""
+    for b in batches:
+        X = b[list(features)].to_numpy(dtype=np.float64)
+        ids = b[row_id].to_numpy(dtype=np.int64)
+        for at in range(0, len(X), BLOCK_ROWS):
+            yield ids[at:at + BLOCK_ROWS], X[at:at + BLOCK_ROWS]
+
+
+def _columns(X):
+    return [np.ascontiguousarray(X[:, i:i + 1]) for i in range(X.shape[1])]
+
+
 def _lloyd_pass(df, features, centroids_by_model: dict, shifts: list[int],
                 row_id: str = "line_no") -> dict:
     """One pass over the data for every model at once.
 
     Each task labels its rows under every model (nearest centroid, ties to the
-    smaller number) and emits, per (model, cluster), the count, the exact
-    fixed-point coordinate sums (high, low and remainder parts), the summed
-    squared distance and its farthest row (ties to the smaller row id).
-    Spark sums these partial rows by (model, cluster).
-    Returns {model: (sums, counts, far, inertia)}, sums in SUM_SCALE units of the
-    features halved ``shifts`` times.
+    smaller number) and emits, per (model, cluster), the count, the summed squared
+    distance and the exact fixed-point coordinate sums. Spark adds these partial
+    rows up. Returns {model: (sums, counts, inertia)}, sums in SUM_SCALE units of
+    the features halved ``shifts`` times.
     """
     d = len(features)
-    mids = list(centroids_by_model)
-    cents = [np.asarray(centroids_by_model[m], dtype=np.float64) for m in mids]
-    schema = ("m int, j int, n long, d2 double, far_d2 double, far_id long, "
-              + ", ".join(f"{p}{i} long" for p in ("t", "u", "v") for i in range(d)) + ", "
-              + ", ".join(f"f{i} double" for i in range(d)))
+    cents = {m: np.asarray(c, dtype=np.float64) for m, c in centroids_by_model.items()}
+    pieces = [f"{p}{i}" for i in range(d) for p in ("high", "mid", "low")]
+    names = ["m", "j", "n", "d2", *pieces]
 
     def partial(batches):
-        # Per model, numpy accumulators over the task's rows: counts, squared
-        # distance sums, exact part sums (k x 3d int64), and the farthest row
-        # as (squared distance, id, coordinates), ties to the smaller id.
-        acc = {m: {"n": np.zeros(len(C), np.int64), "d2": np.zeros(len(C)),
-                   "p": np.zeros((len(C), 3 * d), np.int64),
-                   "fd": np.full(len(C), -np.inf), "fid": np.zeros(len(C), np.int64),
-                   "fx": np.zeros((len(C), d))}
-               for m, C in zip(mids, cents)}
-        for b in batches:
-            X = b[list(features)].to_numpy(dtype=np.float64)
-            n = len(X)
-            if not n:
-                continue
-            ids = b[row_id].to_numpy(dtype=np.int64)
+        counts = {m: np.zeros(len(C), np.int64) for m, C in cents.items()}
+        spread = {m: np.zeros(len(C)) for m, C in cents.items()}
+        parts = {m: np.zeros((len(C), 3 * d), np.int64) for m, C in cents.items()}
+        for _ids, X in _blocks(batches, features, row_id):
             A, B = _exact_parts(np.ldexp(X, -np.array(shifts)))
-            P = np.concatenate([A >> LOW_BITS, A & LOW31, B], axis=1)
-            cols = [np.ascontiguousarray(X[:, i:i + 1]) for i in range(d)]
-            for m, C in zip(mids, cents):
+            P = np.concatenate([A >> LOW_BITS, A & LOW31, B], axis=1).astype(np.float64)
+            cols = _columns(X)
+            for m, C in cents.items():
                 D = _squared_distances(cols, C)
                 lab = D.argmin(axis=1)
-                dmin = D[np.arange(n), lab]
-                # Rows grouped by cluster (a stable radix sort on small
-                # integers), one run per cluster present.
-                order = np.argsort(lab.astype(np.int16), kind="stable")
-                runs = lab[order]
-                starts = np.flatnonzero(np.r_[True, runs[1:] != runs[:-1]])
-                js = runs[starts]
-                lengths = np.diff(np.r_[starts, n])
-                d_sorted, id_sorted = dmin[order], ids[order]
-                st = acc[m]
-                st["n"][js] += lengths
-                st["d2"][js] += np.add.reduceat(d_sorted, starts)
-                st["p"][js] += np.add.reduceat(P[order], starts, axis=0)
-                # Farthest row of each run, ties to the smaller id.
-                run_of = np.repeat(np.arange(len(starts)), lengths)
-                far_d = np.maximum.reduceat(d_sorted, starts)
-                is_far = d_sorted == far_d[run_of]
-                far_ids = np.minimum.reduceat(
-                    np.where(is_far, id_sorted, np.iinfo(np.int64).max), starts)
-                pos = np.flatnonzero(is_far & (id_sorted == far_ids[run_of]))
-                far_rows = order[pos[np.searchsorted(run_of[pos], np.arange(len(starts)))]]
-                better = (far_d > st["fd"][js]) | ((far_d == st["fd"][js]) & (far_ids < st["fid"][js]))
-                upd = js[better]
-                st["fd"][upd] = far_d[better]
-                st["fid"][upd] = far_ids[better]
-                st["fx"][upd] = X[far_rows[better]]
-        out = []
-        for m, st in acc.items():
-            for j in np.flatnonzero(st["n"] > 0).tolist():
-                out.append((m, j, int(st["n"][j]), float(st["d2"][j]), float(st["fd"][j]),
-                            int(st["fid"][j]), *st["p"][j].tolist(), *st["fx"][j].tolist()))
-        if out:
-            yield pd.DataFrame(out, columns=["m", "j", "n", "d2", "far_d2", "far_id"]
-                               + [f"{p}{i}" for p in ("t", "u", "v") for i in range(d)]
-                               + [f"f{i}" for i in range(d)])
-
-    parts = df.mapInPandas(partial, schema)
-    exact = "decimal(38,0)"
-    per = (parts.groupBy("m", "j")
-                .agg(F.sum("n").alias("n"), F.sum("d2").alias("d2"),
-                     *[F.sum(F.col(f"{p}{i}").cast(exact)).alias(f"{p}{i}")
-                       for i in range(d) for p in ("t", "u", "v")],
-                     F.max_by(F.array(*[F.col(f"f{i}") for i in range(d)]),
-                              F.struct("far_d2", -F.col("far_id"))).alias("far"),
-                     F.max(F.struct("far_d2", -F.col("far_id"))).alias("far_key"))
-                .collect())
-    out = {m: ({}, {}, None, 0.0) for m in centroids_by_model}
-    far_key = {m: None for m in centroids_by_model}
+                member = (lab == np.arange(len(C))[:, None]).astype(np.float64)
+                counts[m] += np.bincount(lab, minlength=len(C))
+                spread[m] += member @ D.min(axis=1)
+                parts[m] += (member @ P).astype(np.int64)
+        rows = []
+        for m in cents:
+            for j in np.flatnonzero(counts[m]).tolist():
+                t = parts[m][j].tolist()
+                sums = [(((t[i] << LOW_BITS) + t[d + i]) << (FINE_BITS - COARSE_BITS)) + t[2 * d + i]
+                        for i in range(d)]
+                rows.append((m, j, int(counts[m][j]), float(spread[m][j]), *[
+                    p for s in sums
+                    for p in (s >> 2 * PIECE_BITS, (s >> PIECE_BITS) & PIECE, s & PIECE)]))
+        if rows:
+            yield pd.DataFrame(rows, columns=names)
+
+    parts = df.mapInPandas(partial, "m int, j int, n long, d2 double, "
+                           + ", ".join(f"{p} long" for p in pieces))
+    per = parts.groupBy("m", "j").agg(*[F.sum(c).alias(c) for c in names[2:]]).collect()
+    out = {m: ({}, {}, 0.0) for m in centroids_by_model}
     for r in sorted(per, key=lambda r: (r.m, r.j)):
-        sums, counts, far, inertia = out[r.m]
-        shift = FINE_BITS - COARSE_BITS
-        sums[r.j] = [(((int(r[f"t{i}"]) << LOW_BITS) + int(r[f"u{i}"])) << shift) + int(r[f"v{i}"])
-                     for i in range(d)]
+        sums, counts, inertia = out[r.m]
+        t = r[4:]
+        sums[r.j] = [(t[i] << 2 * PIECE_BITS) + (t[i + 1] << PIECE_BITS) + t[i + 2]
+                     for i in range(0, 3 * d, 3)]
         counts[r.j] = r.n
-        inertia += r.d2
-        key = tuple(r.far_key)
-        if far_key[r.m] is None or key > far_key[r.m]:
-            far_key[r.m] = key
-            far = [float(v) for v in r.far]
-        out[r.m] = (sums, counts, far, inertia)
+        out[r.m] = (sums, counts, inertia + r.d2)
     return out
 
 
+def _farthest_rows(df, features, centroids_by_model: dict, row_id: str = "line_no") -> dict:
+    """{model: coordinates of the row farthest from its nearest centroid}, ties to
+    the smaller row id."""
+    cents = {m: np.asarray(c, dtype=np.float64) for m, c in centroids_by_model.items()}
+
+    def partial(batches):
+        best = {}
+        for ids, X in _blocks(batches, features, row_id):
+            cols = _columns(X)
+            for m, C in cents.items():
+                d2 = _squared_distances(cols, C).min(axis=1)
+                i = np.lexsort((ids, -d2))[0]
+                found = (float(d2[i]), -int(ids[i]), X[i].tolist())
+                best[m] = max(best.get(m, found), found)
+        if best:
+            yield pd.DataFrame([(m, *found) for m, found in best.items()],
+                               columns=["m", "d2", "order", "x"])
+
+    rows = df.mapInPandas(partial, "m int, d2 double, order long, x array<double>")
+    return {r.m: list(r.x) for r in
+            rows.groupBy("m").agg(F.max_by("x", F.struct("d2", "order")).alias("x")).collect()}
+
+
 def inertia(df: DataFrame, model: KMeansModel) -> DataFrame:
     """Sum of squared distances of every row to its nearest centroid."""
     best = nearest(model.features, model.centroids)

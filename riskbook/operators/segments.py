@@ -19,6 +19,34 @@ def segment_sizes(assigned: DataFrame) -> DataFrame:
     return assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
+def risk_shares(lines: DataFrame) -> DataFrame:
+    """Per segment: lines, and the percentages of them that are in arrears, written
+    off and in litigation. ``lines`` carries a boolean for each; null counts as no."""
+    n = F.count(F.lit(1))
+    return lines.groupBy("cluster").agg(
+        n.alias("n_lines"), *[percent(F.count_if(flag), n).alias(f"pct_{flag}")
+                              for flag in ("arrears", "written_off", "litigation")])
+
+
+def match_labels(shares) -> dict:
+    """{segment: label number} from the rows of ``risk_shares``.
+
+    Label 1 (current) goes to the segment with the least arrears, 2 (written off)
+    and 3 (litigation) to those with the largest such share among the segments
+    left, 0 (at risk) to the last; ties to the smaller segment number. Segments
+    beyond the four are numbered on from 4.
+    """
+    left = sorted(shares, key=lambda r: r.cluster)
+    labels = {}
+    for label, fit in ((1, lambda r: -r.pct_arrears), (2, lambda r: r.pct_written_off),
+                       (3, lambda r: r.pct_litigation), (0, lambda r: 0)):
+        if left:
+            best = max(left, key=fit)
+            left.remove(best)
+            labels[best.cluster] = label
+    return labels | {r.cluster: 4 + i for i, r in enumerate(left)}
+
+
 def segment_profile(unscaled: DataFrame, features) -> DataFrame:
     """Per segment: rounded (2 dp) means of the unscaled features, line count
     and share of the book (1 dp)."""

@@ -635,3 +635,26 @@ def explore_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     written = explore(spark, data_dir, version)
     complete_version(spark, version)
     return written
+
+
+def underrated_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whom another lender rates worse than this one does."""
+    return bureau_ops.underrated_customers(typed_loans(spark, data_dir), typed_bureau(spark, data_dir))
+
+
+UNDERRATED_CUSTOMERS_SQL = f"""WITH {TYPED_LOANS_CTE}, {TYPED_BUREAU_CTE},
+own AS (
+  SELECT Cliente_id, first(Sbs_id ORDER BY line_no) AS Sbs_id,
+         coalesce(sum(Saldo_Vigente), 0.0) AS saldo_vigente_total,
+         max({sql_rating_code('Calificacion_Sbs')}) AS calificacion_cod
+  FROM loans WHERE Cliente_id IS NOT NULL GROUP BY Cliente_id)
+SELECT o.Cliente_id, o.Sbs_id, o.saldo_vigente_total, o.calificacion_cod,
+       CAST(trunc(max(b.Calificacion_Entidad)) AS BIGINT) AS Peor_Calificacion_Rcc,
+       coalesce(sum(b.Saldo) FILTER (WHERE b.Calificacion_Entidad + 1 > o.calificacion_cod), 0.0)
+         AS saldo_peor,
+       count(DISTINCT b.Entidad_Financiera)
+         FILTER (WHERE b.Calificacion_Entidad + 1 > o.calificacion_cod) AS n_entidades_peor
+FROM own o JOIN bureau b ON o.Sbs_id = b.Sbs_id
+WHERE o.Sbs_id <> 0
+GROUP BY o.Cliente_id, o.Sbs_id, o.saldo_vigente_total, o.calificacion_cod
+HAVING trunc(max(b.Calificacion_Entidad)) + 1 > o.calificacion_cod"""

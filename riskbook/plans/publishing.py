@@ -117,6 +117,19 @@ def segment_names(labels: DataFrame) -> DataFrame:
     return labels.select(F.col("cluster").cast("bigint").alias("cluster"), "cluster_nombre")
 
 
+def segment_label_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fitted segment: its lines, its shares of arrears, write-offs and
+    litigation, and the published name that fits them."""
+    fit = sg.fit_segmentation(spark, data_dir)
+    rows = sg.segment_risk(fit, fit.model).collect()  # one for each segment
+    labels = seg.match_labels(rows)
+    labelled = spark.createDataFrame([(*r, labels[r.cluster]) for r in rows],
+                                     "cluster int, n_lines bigint, pct_arrears double, "
+                                     "pct_written_off double, pct_litigation double, label bigint")
+    names = segment_names(read_segment_labels(spark, data_dir)).withColumnRenamed("cluster", "label")
+    return labelled.join(names, "label", "left").select(*labelled.columns, "cluster_nombre")
+
+
 def attach_by_line(loans: DataFrame, written: DataFrame, labels: DataFrame) -> DataFrame:
     """Raises ValueError, naming a line, unless every line has exactly one segment."""
     per_line = written.groupBy("line_no").agg(F.count(F.lit(1)).alias("n_seg"),

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskbook.domain import FEATURES, WINSOR_VARS
+from riskbook.domain import FEATURES, STATUS_NUMBER, WINSOR_VARS
 from riskbook.functions.ratings import (
     rating_label,
     sql_rating_ordinal,
@@ -87,17 +87,32 @@ def prepare_features(spark: SparkSession, data_dir: str) -> SegmentationFit:
 
 def fit_segmentation(spark: SparkSession, data_dir: str, k: int = FINAL_K, seed: int = SEED,
                      n_starts: int = FINAL_STARTS, max_iter: int = FINAL_MAX_ITER) -> SegmentationFit:
-    """Prepared features plus the final k-means model (best of ``n_starts``)."""
+    """Prepared features plus the final k-means model (best of ``n_starts``).
+
+    A fit numbers its segments arbitrarily, so they are renumbered by their shares
+    of arrears, write-offs and litigation: the label table's names then fit them.
+    """
     key = _key(spark, data_dir, "fit", k, seed, n_starts, max_iter)
     if key not in _FITS:
         base = prepare_features(spark, data_dir)
         model = km.fit_kmeans(base.prepared, FEATURES, ks=[k], n_starts=n_starts, seed=seed,
                               max_iter=max_iter)[k]
+        labels = seg.match_labels(segment_risk(base, model).collect())
+        model = model.reordered(sorted(range(k), key=lambda j: labels.get(j, 2 * k + 4 + j)))
         _FITS[key] = SegmentationFit(base.loans, base.bureau, base.matrix, base.prep,
                                      base.prepared, model)
     return _FITS[key]
 
 
+def segment_risk(base: SegmentationFit, model: km.KMeansModel) -> DataFrame:
+    """Each segment's lines and shares of arrears, write-offs and litigation."""
+    flags = {"arrears": F.col("Dias_Mora") > 0,
+             "written_off": F.col("Estado_Credito_Num") == STATUS_NUMBER["CAS"],
+             "litigation": F.col("Estado_Credito_Num") == STATUS_NUMBER["JUD"]}
+    lines = base.prep.transform(base.matrix.withColumns(flags), keep=tuple(flags))
+    return seg.risk_shares(km.assign(lines, model, keep=tuple(flags)))
+
+
 def sweep(spark: SparkSession, data_dir: str, ks=SWEEP_KS, n_starts: int = SWEEP_STARTS,
           max_iter: int = SWEEP_MAX_ITER, seed: int = SEED) -> dict:
     """{k: KMeansModel} for every k of the sweep, all fitted in shared passes."""

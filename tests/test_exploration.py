@@ -38,6 +38,7 @@ CASES = [
     (ex.loans_per_customer, ex.LOANS_PER_CUSTOMER_SQL),
     (ex.customer_exposure, ex.CUSTOMER_EXPOSURE_SQL),
     (ex.rating_alignment, ex.RATING_ALIGNMENT_SQL),
+    (ex.underrated_customers, ex.UNDERRATED_CUSTOMERS_SQL),
 ]
 
 

@@ -81,3 +81,11 @@ def test_reconciliation_passes(spark, small_dir):
     assert row.n_extract_lines == row.n_mart_rows
     assert row.n_extract_customers == row.n_mart_customers
     assert row.passed is True
+
+
+def test_segments_are_numbered_as_the_label_table_names_them(spark, small_dir):
+    rows = pub.segment_label_assignment(spark, small_dir).collect()
+    names = {r.cluster: r.cluster_nombre for r in read_segment_labels(spark, small_dir).collect()}
+    assert sorted(r.label for r in rows) == [0, 1, 2, 3]
+    assert all(r.cluster == r.label and r.cluster_nombre == names[r.label] for r in rows)
+    assert sum(r.n_lines for r in rows) == typed_loans(spark, small_dir).count()

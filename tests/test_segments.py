@@ -60,3 +60,14 @@ def test_customer_spread_lists_customers_in_several_segments(spark):
     lines = spark.createDataFrame([(7, 0), (7, 1), (7, 1), (8, 0), (8, 0), (None, 0), (None, 1)],
                                   "Cliente_id long, cluster int")
     assert _rows(seg.customer_spread(lines)) == {(7, 2, 3)}
+
+
+def test_labels_follow_risk_whatever_the_numbers(spark):
+    # (lines in arrears, written off, in litigation) of 10; made up.
+    kinds = {1: (0, 0, 0), 2: (9, 8, 1), 3: (9, 2, 7), 0: (6, 2, 1)}
+    for order in ([1, 2, 3, 0], [0, 3, 1, 2]):
+        rows = [(j, *[i < n for n in kinds[label]]) for j, label in enumerate(order) for i in range(10)]
+        shares = seg.risk_shares(spark.createDataFrame(
+            rows, "cluster int, arrears boolean, written_off boolean, litigation boolean")).collect()
+        assert seg.match_labels(shares) == dict(enumerate(order))
+        assert {r.cluster: r.pct_arrears for r in shares}[order.index(0)] == 60.0
