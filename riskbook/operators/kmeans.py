@@ -293,18 +293,24 @@ def _exact_parts(X):
     return a.astype(np.int64), b.astype(np.int64)
 
 
-def _squared_distances(cols, C):
-    """(rows x k) squared distances from feature columns (each rows x 1) to
-    centroids C, adding the squared terms feature by feature, in the same
-    order as ``squared_distance``."""
-    D = np.subtract(cols[0], C[:, 0])
-    np.multiply(D, D, out=D)
-    diff = np.empty_like(D)
-    for i in range(1, len(cols)):
-        np.subtract(cols[i], C[:, i], out=diff)
-        np.multiply(diff, diff, out=diff)
-        np.add(D, diff, out=D)
-    return D
+def _nearest(cols, C):
+    """(number of, squared distance to) each row's nearest centroid, ties to the
+    smaller number, from one array for each feature.
+
+    Adds the squared terms feature by feature, in the same order as
+    ``squared_distance``, with whole columns at a time for one centroid after another.
+    """
+    labels = np.zeros(len(cols[0]), np.int64)
+    best = np.full(len(cols[0]), np.inf)
+    diff = np.empty_like(best)
+    for j, centre in enumerate(C):
+        d2 = np.square(cols[0] - centre[0])
+        for x, c in zip(cols[1:], centre[1:]):
+            np.subtract(x, c, out=diff)
+            np.add(d2, np.square(diff, out=diff), out=d2)
+        labels[d2 < best] = j
+        np.minimum(best, d2, out=best)
+    return labels, best
 
 
 def _blocks(batches, features, row_id):
@@ -317,7 +323,7 @@ def _blocks(batches, features, row_id):
 
 
 def _columns(X):
-    return [np.ascontiguousarray(X[:, i:i + 1]) for i in range(X.shape[1])]
+    return [np.ascontiguousarray(x) for x in X.T]
 
 
 def _lloyd_pass(df, features, centroids_by_model: dict, shifts: list[int],
@@ -344,11 +350,10 @@ def _lloyd_pass(df, features, centroids_by_model: dict, shifts: list[int],
             P = np.concatenate([A >> LOW_BITS, A & LOW31, B], axis=1).astype(np.float64)
             cols = _columns(X)
             for m, C in cents.items():
-                D = _squared_distances(cols, C)
-                lab = D.argmin(axis=1)
+                lab, d2 = _nearest(cols, C)
                 member = (lab == np.arange(len(C))[:, None]).astype(np.float64)
                 counts[m] += np.bincount(lab, minlength=len(C))
-                spread[m] += member @ D.min(axis=1)
+                spread[m] += member @ d2
                 parts[m] += (member @ P).astype(np.int64)
         rows = []
         for m in cents:
@@ -386,7 +391,7 @@ def _farthest_rows(df, features, centroids_by_model: dict, row_id: str = "line_n
         for ids, X in _blocks(batches, features, row_id):
             cols = _columns(X)
             for m, C in cents.items():
-                d2 = _squared_distances(cols, C).min(axis=1)
+                _lab, d2 = _nearest(cols, C)
                 i = np.lexsort((ids, -d2))[0]
                 found = (float(d2[i]), -int(ids[i]), X[i].tolist())
                 best[m] = max(best.get(m, found), found)

@@ -161,3 +161,12 @@ def test_exact_parts_reconstruct_values():
     back = a / 2.0 ** km.COARSE_BITS + b / 2.0 ** km.FINE_BITS
     assert np.all(np.abs(back - X) <= 2.0 ** -41 + 1e-18 * np.abs(X))
     assert np.all(np.abs(b) < 2 ** 24)
+
+
+def test_an_emptied_cluster_moves_to_the_farthest_row(spark):
+    rows = [(i, float(x)) for i, x in enumerate([0, 1, 2, 50, 50])]
+    df = spark.createDataFrame(rows, "line_no long, x double").repartition(3)
+    centroids = {0: [[1.0], [900.0]], 1: [[50.0], [900.0]]}
+    stats = km._lloyd_pass(df, ["x"], centroids, [0])
+    assert [stats[m][1] for m in (0, 1)] == [{0: 5}, {0: 5}]
+    assert km._farthest_rows(df, ["x"], centroids) == {0: [50.0], 1: [0.0]}
