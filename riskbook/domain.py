@@ -75,16 +75,6 @@ STATUS_NUMBER = {"ACT": 1, "REF": 2, "JUD": 3, "CAS": 4}
 # Known statuses in the order used to break ties for the dominant status.
 KNOWN_STATUSES = ("ACT", "CAS", "JUD", "REF")
 
-# Segment names one published run gave to its cluster numbers. A preset only:
-# cluster numbers of a fresh fit are arbitrary, so name segments after reading
-# their profiles, or read the names from a segment-label table.
-PUBLISHED_SEGMENT_NAMES = {
-    0: "Cartera en Riesgo",
-    1: "Cartera Vigente",
-    2: "Cartera Castigada",
-    3: "Cartera Judicial",
-}
-
 # The published reporting table: 22 columns, in order, with their types.
 MART_SCHEMA_DDL = (
     "Cliente BIGINT, cluster BIGINT, cluster_nombre STRING, Dias_Mora DOUBLE, "

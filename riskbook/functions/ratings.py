@@ -1,4 +1,4 @@
-"""Column expressions that encode ratings, statuses and segment names.
+"""Column expressions that encode ratings and statuses.
 
 All lookups are literal maps evaluated inside generated code; they expect the
 value already cleaned (stripped), and match case-sensitively.
@@ -45,11 +45,6 @@ def status_number(cleaned) -> Column:
     return lookup(STATUS_NUMBER, cleaned, 1).cast("int")
 
 
-def segment_name(cluster, names: dict) -> Column:
-    """Segment name for a cluster number from an explicit mapping; else null."""
-    return lookup(names, cluster)
-
-
 # DuckDB twins.
 
 def sql_rating_ordinal(expr: str) -> str:
