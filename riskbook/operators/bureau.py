@@ -106,10 +106,8 @@ def frequent_debtors(bureau: DataFrame, share: float = 0.001, slack: float = 0.0
     """
     counts = (bureau.where(F.col("Sbs_id").isNotNull())
                     .groupBy("Sbs_id").agg(F.count(F.lit(1)).alias("n_lines_est")))
-    counts = counts.persist()
-    total = counts.agg(F.coalesce(F.sum("n_lines_est"), F.lit(0))).first()[0]
-    threshold = (share - slack / 2.0) * total
-    return counts.where(F.col("n_lines_est") >= F.lit(threshold))
+    total = counts.agg(F.sum("n_lines_est")).scalar()
+    return counts.where(F.col("n_lines_est") >= F.lit(share - slack / 2.0) * total)
 
 
 def late_lines(bureau: DataFrame) -> DataFrame:
