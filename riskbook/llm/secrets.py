@@ -34,6 +34,9 @@ SIGNED_TOKEN = re.compile(r"[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]
 ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([^-]*)-----END \1-----")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 ANY_HEX = re.compile(r"[0-9A-Fa-f]{64,}")
+#: What may stand between the digits of an armoured key: white space and, where the
+#: key is quoted in JSON or source code, escaped line breaks and other backslashes.
+BREAKS = re.compile(r"\\+[nrt]?|\s+")
 
 #: What a text must hold for any pattern above to match; linear-time, so that
 #: most texts are passed over without being searched pattern by pattern.
@@ -116,7 +119,7 @@ def confirmed_spans(text: str) -> list[tuple[str, int, int]]:
     spans = [("signed_token", *m.span()) for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0])]
     covered = []
     for m in ARMOUR.finditer(text):
-        if (data := _unpacked(m[2])) and is_key_container(data):
+        if (data := _unpacked(BREAKS.sub("", m[2]))) and is_key_container(data):
             spans.append(("private_key", *m.span()))
             covered.append(m.span())
     found = [(m.span(), _unpacked(m[0])) for m in BASE64.finditer(text)]
