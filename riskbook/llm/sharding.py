@@ -1,23 +1,32 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-Documents with equal texts are linked. Everyone starts in a shard picked by hash;
-in each round a group's members move towards the shard that already holds most
-of them, as far as that shard's quota allows. Members of one group in one shard
-are interchangeable, so rounds work on counts: at most one row for each group
-and shard, however large a group is. Unlinked documents then fill the shards up,
-which leaves all counts equal or one apart.
+Documents with equal texts are linked. Everyone starts in a shard picked by hash.
+Groups that are large against a shard are seated first, each in as few shards as
+have room for it. In rounds, every other group then asks for the shard that holds
+most of its members and still has room for all of them, and each shard lets in
+what fits; the rounds end when every group has its place. Members of one group in
+one shard are interchangeable, so rounds work on counts: one row for each group,
+however large it is. Unlinked documents then fill the shards up, which leaves all
+counts equal or one apart.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskbook.llm.graph import stored
 from riskbook.llm.tables import read_documents
 
-#: Rounds after which groups are mostly whole; more only move stragglers.
-ROUNDS = 4
+#: Groups with more than this part of a shard are seated first; there are at most
+#: ``LARGE`` of them for each shard.
+LARGE = 20
+#: So few groups are seated one by one instead of in a further round.
+FEW_GROUPS = 10_000
+#: Each shard lets groups in by so many batches.
+BATCHES = 1_024
 
 
 def numbered(rows: DataFrame, key: str, order: str, name: str) -> DataFrame:
@@ -42,48 +51,74 @@ def _by_shard(values: list) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
 
-def propagate(counts: DataFrame, quotas: list[int], rounds: int = ROUNDS) -> DataFrame:
-    """Move the members of groups towards each other.
+def seat(groups: list, room: list[int], tight: bool = False) -> list[tuple[int, int, int]]:
+    """(link_key, shard, n) for groups (link_key, n, held), the largest first.
 
-    ``counts`` has link_key, shard and n. Each round reads the load of the
-    shards, a handful of numbers, and lets at most the free quota of a shard in:
-    whole groups, picked by hash, or a part of a group that is large against it.
+    ``room`` is updated. A group that fits nowhere takes the roomiest shards whole
+    until its rest fits, which makes its shards as few as they can be. What fits
+    goes where most members are or, if ``tight``, where it leaves the least room.
+    """
+    places = []
+    for key, n, held in sorted(groups, key=lambda g: (-g[1], g[0])):
+        members = {} if tight else {h["shard"]: h["n"] for h in held}
+        while n:
+            fits = [s for s, free in enumerate(room) if free >= n]
+            shard = max(fits, key=lambda s: (members.get(s, 0), -room[s] if tight else room[s])) if fits \
+                else room.index(max(room))
+            placed = min(n, room[shard])
+            places.append((key, shard, placed))
+            room[shard] -= placed
+            n -= placed
+    return places
+
+
+def propagate(counts: DataFrame, quotas: list[int], few: int = FEW_GROUPS) -> tuple[DataFrame, list[int]]:
+    """Places (link_key, shard, n) of all groups, and the room they leave.
+
+    ``counts`` has link_key, shard and n: where members start. No shard gets more
+    than its quota. A group is split only if no shard has room for all of it.
     """
-    shards = len(quotas)
-    for turn in range(rounds):
-        load = dict(counts.groupBy("shard").agg(F.sum("n")).collect())
-        room = [max(0, quotas[s] - load.get(s, 0)) for s in range(shards)]
-        members = Window.partitionBy("link_key")
-        # The fullest shard with room; a group stays where it is if none has any.
-        pull = F.struct((_by_shard(room)[F.col("shard")] > 0).alias("open"), "n",
-                        F.xxhash64("link_key", "shard").alias("tie"), "shard")
-        wishes = stored(counts.withColumn("target", F.max(pull).over(members)["shard"]), "wishes")
-        wanted = dict(wishes.where("shard != target").groupBy("target").agg(F.sum("n")).collect())
-        if not wanted:
+    spark, room, shards = counts.sparkSession, list(quotas), range(len(quotas))
+    schema = "link_key long, shard int, n long"
+    groups = stored(counts.groupBy("link_key").agg(
+        F.sum("n").alias("n"), F.collect_list(F.struct("n", "shard")).alias("held")), "groups")
+    large = F.col("n") * LARGE > max(quotas)
+    found = [spark.createDataFrame(seat(groups.where(large).collect(), room, tight=True), schema)]
+    groups, turn = groups.where(~large), 0
+    while groups.count() > few:
+        # Groups whose own shards are full spread over the others by their room.
+        ends = [sum(room[:s + 1]) for s in shards]
+        point = F.pmod(F.xxhash64("link_key", F.lit(turn)), F.lit(max(1, ends[-1])))
+        other = F.size(F.filter(_by_shard(ends), lambda end: end <= point))
+        free = _by_shard(room)
+        own = F.array_max(F.transform(
+            F.filter("held", lambda h: free[h.shard] >= F.col("n")),
+            lambda h: F.struct(h.n.alias("n"), F.xxhash64("link_key", h.shard).alias("tie"), h.shard.alias("shard"))))
+        asked = stored(groups.withColumn("shard", F.coalesce(own["shard"], other).cast("int")).withColumn(
+            "batch", F.pmod(F.xxhash64("link_key", F.lit(turn), F.lit("batch")), F.lit(BATCHES)).cast("int")), "asked")
+        let_in = []
+        for shard, batch, n in sorted(asked.groupBy("shard", "batch").agg(F.sum("n")).collect()):
+            if n <= room[shard]:
+                room[shard] -= n
+                let_in.append((shard, batch))
+        if not let_in:
             break
-        share = [min(1.0, room[s] / wanted[s]) if wanted.get(s) else 0.0 for s in range(shards)]
-        target = F.col("target")
-        picked = F.pmod(F.xxhash64("link_key", F.lit(turn)), F.lit(1_000_000)) < \
-            _by_shard(share)[target] * 1_000_000
-        large = F.col("n") * 20 > _by_shard(room)[target]
-        moved = F.when(F.col("shard") == target, 0).when(
-            large, F.floor(F.col("n") * _by_shard(share)[target])).otherwise(
-            F.when(picked, F.col("n")).otherwise(0)).cast("long")
-        flows = wishes.withColumn("moved", moved)
-        counts = stored(flows.select("link_key", "shard", (F.col("n") - F.col("moved")).alias("n")).unionByName(
-            flows.select("link_key", target.alias("shard"), F.col("moved").alias("n"))).groupBy(
-            "link_key", "shard").agg(F.sum("n").alias("n")).where("n > 0"), "members")
-    return counts
-
-
-def assign_shards(docs: DataFrame, shards: int = 16, rounds: int = ROUNDS) -> DataFrame:
+        passed = F.broadcast(spark.createDataFrame(let_in, "shard int, batch int"))
+        found.append(asked.join(passed, ["shard", "batch"], "left_semi").select("link_key", "shard", "n"))
+        groups = stored(asked.join(passed, ["shard", "batch"], "left_anti").select("link_key", "n", "held"), "groups")
+        turn += 1
+    found.append(spark.createDataFrame(seat(groups.collect(), room), schema))
+    return reduce(DataFrame.unionByName, found), room
+
+
+def assign_shards(docs: DataFrame, shards: int = 16, few: int = FEW_GROUPS) -> DataFrame:
     """doc_id, size, text_crc32, shard and slot of every document.
 
     Shard counts differ by one at most, and slots run from 0 without a gap.
     ``size`` is the text's UTF-8 bytes plus one. A null text counts as empty;
     empty texts are linked like any others. A group larger than a shard spreads
-    over as few shards as quotas allow. Rows may repeat; a null doc_id is an id
-    like any other. An empty table gives no rows.
+    over as few shards as quotas and yet larger groups allow. Rows may repeat; a
+    null doc_id is an id like any other. An empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
     start = F.pmod(F.xxhash64("doc_id", F.lit("shard")), F.lit(shards)).cast("int")
@@ -97,7 +132,8 @@ def assign_shards(docs: DataFrame, shards: int = 16, rounds: int = ROUNDS) -> Da
     members = Window.partitionBy("link_key")
     counts = stored(base.groupBy("link_key", F.col("start").alias("shard")).agg(F.count("*").alias("n")).withColumn(
         "all", F.sum("n").over(members)).where("all > 1").select("link_key", "shard", "n"), "members")
-    places = propagate(counts, quotas, rounds).groupBy("link_key").agg(
+    placed, free = propagate(counts, quotas, few)
+    places = placed.groupBy("link_key").agg(
         F.sort_array(F.collect_list(F.struct("n", "shard")), asc=False).alias("places"))
 
     # Members take their group's places in turn; everyone else has none yet.
@@ -106,23 +142,18 @@ def assign_shards(docs: DataFrame, shards: int = 16, rounds: int = ROUNDS) -> Da
     chosen = F.aggregate("places", F.struct(F.col("member").cast("long").alias("left"), F.lit(-1).alias("shard")),
                          lambda s, p: F.when(s.left < 0, s).otherwise(F.struct(
                              (s.left - p.n).alias("left"), p.shard.cast("int").alias("shard"))))
-    wished = stored(linked.withColumn("shard", chosen["shard"]).drop("places", "member"), "wished")
-    seated = numbered(wished, "shard", "doc_id", "slot").withColumn(
-        "seated", F.col("slot") < _by_shard(quotas)[F.col("shard")])
-    seated = stored(seated, "seated")
-    taken = dict(seated.where("seated").groupBy("shard").count().collect())
+    seated = numbered(stored(linked.withColumn("shard", chosen["shard"]).drop("places", "member"), "seated"),
+                      "shard", "doc_id", "slot")
 
-    free = [quotas[s] - taken.get(s, 0) for s in range(shards)]
     ends = [sum(free[:s + 1]) for s in range(shards)]
     columns = ["doc_id", "size", "text_crc32"]
-    rest = known.where("places is null").select(*columns).unionByName(
-        seated.where("not seated").select(*columns)).withColumn("_all", F.lit(0))
-    rest = numbered(rest, "_all", "doc_id", "number")
+    rest = numbered(known.where("places is null").select(*columns).withColumn("_all", F.lit(0)),
+                    "_all", "doc_id", "number")
     shard = F.size(F.filter(_by_shard(ends), lambda end: end <= F.col("number")))
-    offset = _by_shard([taken.get(s, 0) - (ends[s] - free[s]) for s in range(shards)])
+    offset = _by_shard([quotas[s] - ends[s] for s in range(shards)])
     filled = rest.withColumn("shard", shard).withColumn("slot", F.col("number") + offset[F.col("shard")])
     out = [*columns, F.col("shard").cast("int"), F.col("slot").cast("long")]
-    return seated.where("seated").select(*out).unionByName(filled.select(*out))
+    return seated.select(*out).unionByName(filled.select(*out))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
