@@ -1,4 +1,6 @@
-"""Removes lines and paragraphs that other documents already hold.
+"""Removes lines, sentences and paragraphs that other documents already hold.
+
+A passage may stand inside a longer line, so sentences are units besides lines.
 
 Every unit of every text is normalised and hashed; equal digests are grouped
 over the whole corpus, the earliest ranked occurrence stays, and the others are
@@ -8,6 +10,8 @@ so a removal can be checked or undone.
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +20,9 @@ from pyspark.sql import functions as F
 from riskbook.llm.graph import stored
 from riskbook.llm.tables import read_documents
 
-#: Units with fewer words stay: short lines recur by chance and carry little.
+#: Fewer words are no unit by themselves: short lines recur by chance and carry little.
 LEAST_WORDS = 5
+SENTENCE_END = re.compile(r"[.!?\u2026][\"')\]\u00BB\u201D\u2019]*\s+")
 UNIT_TYPE = "array<struct<start:int,end:int,low:long,high:long>>"
 
 
@@ -35,6 +40,25 @@ def unit_spans(text: str, by: str = "line") -> list[tuple[int, int]]:
     return [s for s in spans if s[0] < s[1]]
 
 
+def text_units(text: str, by: str = "line", least_words: int = LEAST_WORDS) -> dict[tuple[int, int], list[str]]:
+    """Words of each unit by its span; units may overlap.
+
+    By ``line`` these are lines and the sentences inside them.
+    """
+    units, pieces = {}, []
+    for start, end in unit_spans(text, by):
+        cuts = [start, end]
+        if by == "line":
+            cuts[1:1] = [m.end() for m in SENTENCE_END.finditer(text, start, end) if m.end() < end]
+        parts = [(a, b, text[a:b].lower().split()) for a, b in zip(cuts, cuts[1:])]
+        units[start, end] = [word for part in parts for word in part[2]]
+        pieces += [part for part in parts if part[2]]
+    if by == "line":
+        for start, end, words in pieces:
+            units[start, end] = words
+    return {span: words for span, words in units.items() if len(words) >= least_words}
+
+
 def hashed_units(text: Column | str, by: str = "line", least_words: int = LEAST_WORDS) -> Column:
     """Spans and 128-bit digests of the units that have ``least_words`` words.
     Case and the width of white space do not count."""
@@ -42,14 +66,12 @@ def hashed_units(text: Column | str, by: str = "line", least_words: int = LEAST_
     def units_batch(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts:
-            text, units = text.as_py() or "", []
-            for start, end in unit_spans(text, by):
-                words = text[start:end].lower().split()
-                if len(words) >= least_words:
-                    digest = xxhash.xxh3_128_digest(" ".join(words).encode())
-                    units.append({"start": start, "end": end,
-                                  "low": int.from_bytes(digest[:8], "little", signed=True),
-                                  "high": int.from_bytes(digest[8:], "little", signed=True)})
+            units = []
+            for (start, end), words in text_units(text.as_py() or "", by, least_words).items():
+                digest = xxhash.xxh3_128_digest(" ".join(words).encode())
+                units.append({"start": start, "end": end,
+                              "low": int.from_bytes(digest[:8], "little", signed=True),
+                              "high": int.from_bytes(digest[8:], "little", signed=True)})
             rows.append(units)
         return pa.array(rows, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()),
                                                   ("low", pa.int64()), ("high", pa.int64())])))
@@ -57,6 +79,23 @@ def hashed_units(text: Column | str, by: str = "line", least_words: int = LEAST_
     return F.arrow_udf(units_batch, UNIT_TYPE, F.ArrowUDFType.SCALAR)(text)
 
 
+def disjoint_spans(spans: Column | str) -> Column:
+    """Sorted spans with overlapping ones made one; those that only touch stay apart."""
+
+    def disjoint_batch(rows: pa.Array) -> pa.Array:
+        merged = []
+        for row in rows:
+            merged.append([])
+            for span in row.as_py():
+                if merged[-1] and span["start"] < merged[-1][-1]["end"]:
+                    merged[-1][-1]["end"] = max(merged[-1][-1]["end"], span["end"])
+                else:
+                    merged[-1].append(span)
+        return pa.array(merged, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+
+    return F.arrow_udf(disjoint_batch, "array<struct<start:int,end:int>>", F.ArrowUDFType.SCALAR)(spans)
+
+
 def remove_repeated_units(docs: DataFrame, by: str = "line", least_words: int = LEAST_WORDS) -> DataFrame:
     """doc_id, text without repeated units, and the removed spans of the original.
 
@@ -74,7 +113,8 @@ def remove_repeated_units(docs: DataFrame, by: str = "line", least_words: int =
     repeats = units.join(first.where("n > 1"), ["low", "high"]).where(
         ~(F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("start") == F.col("kept.start"))))
     removed = repeats.groupBy("doc_id").agg(
-        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed"))
+        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed")).select(
+        "doc_id", disjoint_spans("removed").alias("removed"))
 
     def cut_batch(texts: pa.Array, spans: pa.Array) -> pa.Array:
         left = []
@@ -94,6 +134,6 @@ def remove_repeated_units(docs: DataFrame, by: str = "line", least_words: int =
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier document holds."""
+    """Every document without the lines and sentences that an earlier document holds."""
     found = remove_repeated_units(read_documents(spark, data_dir))
     return found.withColumn("n_removed", F.size("removed").cast("long"))
