@@ -1,6 +1,8 @@
 """Removes lines, sentences and paragraphs that other documents already hold.
 
-A passage may stand inside a longer line, so sentences are units besides lines.
+A passage may stand inside a longer line, so sentences are units besides lines. A
+short line or sentence is a unit only together with its neighbours: it goes with a
+repeated passage and stays where it stands alone.
 
 Every unit of every text is normalised and hashed; equal digests are grouped
 over the whole corpus, the earliest ranked occurrence stays, and the others are
@@ -11,6 +13,7 @@ so a removal can be checked or undone.
 from __future__ import annotations
 
 import re
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -43,7 +46,8 @@ def unit_spans(text: str, by: str = "line") -> list[tuple[int, int]]:
 def text_units(text: str, by: str = "line", least_words: int = LEAST_WORDS) -> dict[tuple[int, int], list[str]]:
     """Words of each unit by its span; units may overlap.
 
-    By ``line`` these are lines and the sentences inside them.
+    By ``line`` these are lines, sentences, and for each sentence or line that is
+    too short the shortest runs that begin and that end with it and are long enough.
     """
     units, pieces = {}, []
     for start, end in unit_spans(text, by):
@@ -54,8 +58,15 @@ def text_units(text: str, by: str = "line", least_words: int = LEAST_WORDS) -> d
         units[start, end] = [word for part in parts for word in part[2]]
         pieces += [part for part in parts if part[2]]
     if by == "line":
-        for start, end, words in pieces:
+        for at, (start, end, words) in enumerate(pieces):
             units[start, end] = words
+            if len(words) >= least_words:
+                continue
+            for run in (pieces[at:at + least_words], pieces[max(0, at + 1 - least_words):at + 1][::-1]):
+                sizes = list(accumulate(len(piece[2]) for piece in run))
+                if sizes[-1] >= least_words:
+                    run = sorted(run[:sum(size < least_words for size in sizes) + 1])
+                    units[run[0][0], run[-1][1]] = [word for piece in run for word in piece[2]]
     return {span: words for span, words in units.items() if len(words) >= least_words}
 
 
