@@ -26,11 +26,14 @@ from riskbook.operators.quantiles import exact_quantiles
 DESCRIBE_PROBS = (0.25, 0.5, 0.75, 0.9, 0.95)
 
 
-def extract_shapes(tables: dict) -> DataFrame:
-    """Row and column counts of each named raw table."""
+def extract_shapes(tables: dict, widths: dict | None = None) -> DataFrame:
+    """Row and column counts of each named raw table.
+
+    ``widths`` gives the column counts where a table stands for a raw one of the
+    same rows."""
     parts = [df.agg(F.count(F.lit(1)).alias("n_rows"))
                .select(F.lit(name).alias("table_name"), "n_rows",
-                       F.lit(len(df.columns)).cast("int").alias("n_columns"))
+                       F.lit((widths or {}).get(name, len(df.columns))).cast("int").alias("n_columns"))
              for name, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:
@@ -273,17 +276,18 @@ def correlations(typed: DataFrame, cols=EDA_VARS) -> DataFrame:
 
 
 def risk_headline(typed: DataFrame) -> DataFrame:
-    """Counts and shares of high-risk, in-arrears and in-litigation lines."""
-    n = F.count(F.lit(1))
-    agg = typed.agg(
-        n.alias("n_lines"),
-        F.count_if(F.col("Calificacion_Sbs").isin(*HIGH_RISK_RATINGS)).alias("n_high_risk"),
-        F.count_if(F.col("Dias_Mora") > 0).alias("n_in_arrears"),
-        F.count_if(F.col("Capital_Judicial") > 0).alias("n_judicial"))
-    return agg.select(
-        "n_lines", "n_high_risk", percent("n_high_risk", "n_lines").alias("pct_high_risk"),
-        "n_in_arrears", percent("n_in_arrears", "n_lines").alias("pct_in_arrears"),
-        "n_judicial", percent("n_judicial", "n_lines").alias("pct_judicial"))
+    """Counts and shares of high-risk, in-arrears and in-litigation lines.
+
+    Figures whose column the table lacks are left out."""
+    counted = {"high_risk": ("Calificacion_Sbs", lambda x: x.isin(*HIGH_RISK_RATINGS)),
+               "in_arrears": ("Dias_Mora", lambda x: x > 0),
+               "judicial": ("Capital_Judicial", lambda x: x > 0)}
+    held = {name: test(F.col(c)) for name, (c, test) in counted.items() if c in typed.columns}
+    agg = typed.agg(F.count(F.lit(1)).alias("n_lines"),
+                    *[F.count_if(test).alias(f"n_{name}") for name, test in held.items()])
+    return agg.select("n_lines", *[
+        column for name in held
+        for column in (F.col(f"n_{name}"), percent(f"n_{name}", "n_lines").alias(f"pct_{name}"))])
 
 
 def unparseable_counts(raw: DataFrame, table_name: str, cols) -> DataFrame:

@@ -39,7 +39,7 @@ from riskbook.functions.ratings import (
 from riskbook.operators import bureau as bureau_ops
 from riskbook.operators import profiling
 from riskbook.operators.quantiles import approx_quantiles
-from riskbook.session import complete_version, new_version, publish
+from riskbook.session import publish
 from riskbook.sources.extracts import (
     TYPED_BUREAU_CTE,
     TYPED_LOANS_CTE,
@@ -589,54 +589,6 @@ SELECT {sql_rating_code('l.Calificacion_Sbs')} AS code,
 FROM loans l LEFT JOIN bridge b ON l.Cliente_id = b.Cliente_id GROUP BY 1, 2"""
 
 
-
-# ---------------------------------------------------------------------------
-# The whole exploratory stage
-
-def explore(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """Run every exploratory report over both extracts and write each under ``out``.
-
-    Both extracts are read and typed once and shared (persisted) by all
-    reports; each report replaces any earlier copy. Returns (report, n_rows).
-    """
-    raw_loans, raw_bureau = read_loans(spark, data_dir), read_bureau(spark, data_dir)
-    loans = typed_loans(spark, data_dir).persist()
-    bureau = typed_bureau(spark, data_dir).persist()
-    reports = {
-        "extract_shapes": profiling.extract_shapes({"loan_extract": raw_loans,
-                                                    "bureau_extract": raw_bureau}),
-        "loan_quality_report": profiling.quality_report(loans.drop("Cliente_id", "Sbs_id")),
-        "bureau_quality_report": profiling.quality_report(bureau.drop("Sbs_id")),
-        "describe_loan_measures": profiling.describe_measures(loans, EDA_VARS),
-        "rating_distribution": profiling.rating_distribution(loans),
-        "status_distribution": profiling.status_distribution(raw_loans),
-        "mora_histogram": profiling.histogram(loans, "Dias_Mora", 60),
-        "mora_histogram_capped": profiling.histogram(loans, "Dias_Mora", 60, upper=365),
-        "amount_box_summary": profiling.box_summary(loans),
-        "measure_correlations": profiling.correlations(loans, EDA_VARS),
-        "balance_by_credit_type": bureau_ops.balance_by_credit_type(bureau),
-        "top_credit_types": bureau_ops.top_credit_types(bureau, 10),
-        "risk_headline": profiling.risk_headline(loans),
-    }
-    counts = []
-    for name, df in reports.items():
-        path = f"{out.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
-    loans.unpersist()
-    bureau.unpersist()
-    return spark.createDataFrame(counts, "report string, n_rows bigint")
-
-
-def explore_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exploratory stage. Its thirteen reports become the job's newest version
-    for this source folder, in place of any earlier one."""
-    version = new_version(spark, "explore", data_dir)
-    written = explore(spark, data_dir, version)
-    complete_version(spark, version)
-    return written
-
-
 def underrated_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whom another lender rates worse than this one does."""
     return bureau_ops.underrated_customers(typed_loans(spark, data_dir), typed_bureau(spark, data_dir))

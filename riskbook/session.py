@@ -143,6 +143,16 @@ def checkpoint(df, eager: bool = True):
         cached.unpersist()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder of the shared work area and read back.
+
+    Later steps read only the columns they need, and no loss of an executor
+    makes them compute it again."""
+    path = fresh_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread_for_cores(df, key: str):
     """``df`` hash-partitioned on ``key`` over max(cores, shuffle partitions)
     partitions.

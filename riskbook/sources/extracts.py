@@ -50,22 +50,25 @@ def _present(raw: DataFrame, names) -> list[str]:
     return [c for c in names if c.lower() in held]
 
 
-def type_loans(raw: DataFrame) -> DataFrame:
+def type_loans(raw: DataFrame, as_delivered: tuple[str, ...] = ()) -> DataFrame:
     """Typed loan table: one row per extract line, repeated lines kept.
 
-    Columns that the delivery lacks are left out. Two projections: the first cleans every text value, the second reads
-    numbers and ids from the cleaned text, so each value is cleaned once.
+    Columns that the delivery lacks are left out. Those in ``as_delivered`` also
+    come untouched, under their name and ``_delivered``. Two projections: the first
+    cleans every text value, the second reads numbers and ids from the cleaned
+    text, so each value is cleaned once.
     """
     text_cols = _present(raw, LOAN_TEXT_COLUMNS + LOAN_NUMERIC_COLUMNS + LOAN_CATEGORY_COLUMNS)
     cleaned = raw.select(F.col("line_no").cast("bigint").alias("line_no"),
-                         *[clean_text(c).alias(c) for c in text_cols])
+                         *[clean_text(c).alias(c) for c in text_cols],
+                         *[F.col(c).alias(f"{c}_delivered") for c in _present(raw, as_delivered)])
     ids = {"Cliente": "Cliente_id", "Codigo_Cliente_Sbs": "Sbs_id"}
     cols = [F.col("line_no")]
     for c in text_cols:
         cols.append(read_number(F.col(c)).alias(c) if c in LOAN_NUMERIC_COLUMNS else F.col(c))
         if c in ids:
             cols.append(read_id(F.col(c)).alias(ids[c]))
-    return cleaned.select(*cols)
+    return cleaned.select(*cols, *[c for c in cleaned.columns if c.endswith("_delivered")])
 
 
 def type_bureau(raw: DataFrame) -> DataFrame:
