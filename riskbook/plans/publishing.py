@@ -23,10 +23,12 @@ from riskbook.operators.joins import left_join
 from riskbook.plans import segmentation as sg
 from riskbook.session import complete_version, fresh_work_dir, new_version
 from riskbook.functions.ratings import sql_rating_code, sql_rating_label
+from riskbook.sources.delimited import read_delimited_extract
 from riskbook.sources.extracts import (
     TYPED_BUREAU_CTE,
     TYPED_LOANS_CTE,
     read_segment_labels,
+    type_bureau,
     typed_bureau,
     typed_loans,
 )
@@ -57,6 +59,13 @@ def ingest_bureau_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(typed_bureau(spark, data_dir), out)
 
 
+def ingest_bureau_delivery(spark: SparkSession, path: str) -> DataFrame:
+    """The typed bureau table of a report delivered as text, numbered by position in
+    the file, written to the work area and read back."""
+    out = fresh_work_dir(spark, "typed-bureau")
+    return write_table(type_bureau(read_delimited_extract(spark, path)), out)
+
+
 # ---------------------------------------------------------------------------
 # Segmentation outputs
 

@@ -74,11 +74,14 @@ def type_loans(raw: DataFrame, as_delivered: tuple[str, ...] = ()) -> DataFrame:
 def type_bureau(raw: DataFrame) -> DataFrame:
     """Typed bureau table: one row per report line, late and repeated lines kept.
 
-    Columns that the delivery lacks are left out."""
+    Columns that the delivery lacks are left out. Report times may be text."""
+    reported = F.col("Fecha_Reporte")
+    if dict(raw.dtypes).get("Fecha_Reporte") == "string":
+        reported = clean_text(reported).try_cast("timestamp")
     text_cols = _present(raw, BUREAU_TEXT_COLUMNS + BUREAU_NUMERIC_COLUMNS + ("Periodo",))
     cleaned = raw.select(F.col("line_no").cast("bigint").alias("line_no"),
                          *[clean_text(c).alias(c) for c in text_cols],
-                         *_present(raw, ["Fecha_Reporte"]))
+                         *[reported.alias(c) for c in _present(raw, ["Fecha_Reporte"])])
     cols = []
     for c in cleaned.columns:
         cols.append(read_number(F.col(c)).alias(c) if c in BUREAU_NUMERIC_COLUMNS else F.col(c))
