@@ -3,15 +3,17 @@
 Why not ``pyspark.ml.clustering.KMeans``: its seeding draws per partition
 (the random stream depends on the partition index), so the same seed gives
 different centroids when the input is split differently, and it fits one
-start per job. Here every random choice is a hash of (seed, start, step,
-line_no), and all starts of all requested k advance together:
-
-* Seeding is k-means++. For start s, the first centre is the line with the
-  smallest hash key; each further centre is an exact draw with probability
-  proportional to the squared distance to the nearest chosen centre, taken
-  as the line minimising ``-ln(u) / d^2`` (exponential-clock sampling).
-  The draw for centre j does not depend on k, so the first k centres of a
-  start serve every k of a sweep: seeding costs max(k) passes in all.
+start per job. Here every random choice is a hash of (seed, start, step, cell),
+and all starts of all requested k advance together:
+
+* All starts run first on a summary of the lines: a grid whose step is the finest
+  that leaves at most ``SUMMARY_CELLS`` occupied cells, each with its lines' mean and
+  number. Every start is a task of its own there, seeded by k-means++ (exact draws
+  with probability proportional to weight times squared distance, taken as the cell
+  minimising ``-ln(u) / (w d^2)``) and iterated until it rests.
+* Starts that came to rest in the same place go on as one, and those that end well
+  above the best of their k are given up. Full passes over all lines finish the
+  others, which is a matter of a few iterations.
 * Lloyd iterations label each line with its nearest centre under every
   active model at once. Each task reduces its rows to one partial row per
   (model, cluster) (count, coordinate sums, squared distances), and Spark
@@ -131,59 +133,105 @@ def uniform_draws(seed: int, start: int, step: int, ids):
     return ((h >> np.uint64(11)).astype(np.float64) + 0.5) / _TWO53
 
 
-def _seed_centres(df, features, starts, max_k, seed, row_id):
-    """k-means++ centre sequences, one per start, each max_k long.
+#: Cells of the summary at most, give or take the estimate's error; a start's task and
+#: the driver hold as much.
+SUMMARY_CELLS = 1 << 15
+#: Grid steps tried, as halvings of the largest absolute value.
+SUMMARY_LEVELS = range(2, 18)
+#: Starts that rest this far above the best inertia of their k are given up.
+HOPELESS = 1.05
+#: Sums of a cell are taken in whole multiples of the largest value over this.
+_CELL_SCALE = 1 << 30
+
+
+def summarise(df: DataFrame, features, largest: float, weights=()) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and line count of every occupied grid cell, in the order of the cells.
+
+    With ``weights``, names of whole-number columns, each gives a column of counts of
+    its own. One pass estimates how many cells each step would fill, a second one adds
+    up the cells of the chosen step. Whole-number sums make both the same under any
+    partitioning."""
+    span = largest or 1.0
+    names = [f"c{i}" for i in range(len(features))]
+    whole = df.select(*weights, *[
+        F.rint(F.col(f) * F.lit(_CELL_SCALE / span)).cast("long").alias(n) for f, n in zip(features, names)])
+    cells = lambda level: [F.shiftright(n, _CELL_SCALE.bit_length() - 1 - level) for n in names]
+    filled = whole.agg(*[F.approx_count_distinct(F.xxhash64(*cells(level)), 0.05).alias(f"l{level}")
+                         for level in SUMMARY_LEVELS]).first()
+    finest = max((level for level in SUMMARY_LEVELS if filled[f"l{level}"] <= 0.9 * SUMMARY_CELLS),
+                 default=SUMMARY_LEVELS[0])
+    counts = [F.sum(w).cast("long") for w in weights] or [F.count("*")]
+    rows = whole.groupBy(*[c.alias(f"g{i}") for i, c in enumerate(cells(finest))]).agg(
+        F.count("*").alias("n"), F.array(*counts).alias("w"), F.array(*[F.sum(n) for n in names]).alias("s"))
+    found = sorted(tuple(r) for r in rows.collect())
+    d = len(features)
+    means = np.array([[v / r[d] * (span / _CELL_SCALE) for v in r[d + 2]] for r in found], np.float64)
+    return means.reshape(-1, d), np.array([r[d + 1] for r in found], np.float64).reshape(len(found), -1)
+
+
+def _rested(points, weights, k: int, seed: int, start: int, max_iter: int) -> tuple[float, np.ndarray]:
+    """Inertia and centroids of one start on weighted points, seeded by k-means++."""
+    ids, centres, d2 = np.arange(len(points)), [], np.ones(len(points))
+    for step in range(k):
+        with np.errstate(divide="ignore"):
+            key = -np.log(uniform_draws(seed, start, step, ids)) / (weights * d2)
+        i = int(np.argmin(key))
+        # With fewer distinct points than centres the last one is repeated.
+        centres.append(points[i] if np.isfinite(key[i]) else centres[-1])
+        d2 = np.minimum(d2 if step else np.inf, ((points - centres[-1]) ** 2).sum(axis=1))
+    C, cols = np.array(centres), _columns(points)
+    for _ in range(max_iter):
+        labels, d2 = _nearest(cols, C)
+        total = np.bincount(labels, weights, minlength=k)
+        sums = np.stack([np.bincount(labels, weights * x, minlength=k) for x in cols], axis=1)
+        moved = np.where(total[:, None] > 0, sums / np.maximum(total, 1)[:, None], points[np.argmax(d2 * (weights > 0))])
+        still, C = np.allclose(moved, C, rtol=1e-9, atol=1e-12), moved
+        if still:
+            break
+    return float(weights @ _nearest(cols, C)[1]), C
 
-    Each pass returns, per task and start, the line with the smallest
-    sampling key; Spark keeps the smallest per start. Keys: the uniform draw
-    for the first centre, then -ln(u) / d^2 (d the distance to the nearest
-    centre already chosen), which draws lines with probability proportional
-    to d^2. Ties go to the smaller line id.
-    """
-    chosen = {s: [] for s in starts}
-    schema = "s int, key double, rid long, " + ", ".join(f"x{i} double" for i in range(len(features)))
-    for step in range(max_k):
-        centres = {s: [list(c) for c in chosen[s]] for s in starts}
-
-        def pick(batches, step=step, centres=centres):
-            import numpy as np
-            import pandas as pd
-            best = {}
-            for b in batches:
-                X = b[list(features)].to_numpy(dtype=np.float64)
-                ids = b[row_id].to_numpy()
-                for s in starts:
-                    u = uniform_draws(seed, s, step, ids)
-                    if step == 0:
-                        key = u
-                    else:
-                        C = np.asarray(centres[s])
-                        d2 = ((X[:, None, :] - C[None, :, :]) ** 2).sum(axis=2).min(axis=1)
-                        with np.errstate(divide="ignore"):
-                            key = np.where(d2 > 0, -np.log(u) / np.where(d2 > 0, d2, 1), np.inf)
-                    order = np.lexsort((ids, key))
-                    i = order[0]
-                    if not np.isfinite(key[i]):
-                        continue
-                    cand = (float(key[i]), int(ids[i]), X[i])
-                    if s not in best or (cand[0], cand[1]) < (best[s][0], best[s][1]):
-                        best[s] = cand
-            if best:
-                yield pd.DataFrame([(s, k, r, *x) for s, (k, r, x) in best.items()],
-                                   columns=["s", "key", "rid"] + [f"x{i}" for i in range(len(features))])
-
-        cands = df.mapInPandas(pick, schema)
-        rows = (cands.groupBy("s")
-                     .agg(F.min_by(F.array(*[F.col(f"x{i}") for i in range(len(features))]),
-                                   F.struct("key", "rid")).alias("c"))
-                     .collect())
-        got = {r.s: r.c for r in rows}
-        for s in starts:
-            c = got.get(s)
-            if c is None:  # fewer distinct points than centres: repeat the last one
-                c = chosen[s][-1]
-            chosen[s].append([float(v) for v in c])
-    return chosen
+
+@dataclass
+class _Start:
+    """One start of one model on its way to a fit."""
+
+    k: int
+    number: int
+    seed: int
+    book: int                # which column of weights it is fitted to
+    centroids: list
+    iterations: int = 0
+    converged: bool = False
+    sizes: list | None = None
+    inertia: float | None = None
+
+
+def _starts_from_summary(df, features, plans, largest, weights, max_iter) -> list[_Start]:
+    """The starts worth finishing, for plans (k, start, seed, book)."""
+    means, counts = summarise(df, features, largest, weights)
+    if not len(means):
+        raise ValueError("no rows to fit")
+
+    def run(batches):
+        for batch in batches:
+            for at in batch["id"]:
+                k, start, seed, book = plans[at]
+                inertia, C = _rested(means, counts[:, book], k, seed, start, max_iter)
+                yield pd.DataFrame([(at, inertia, C.ravel().tolist())], columns=["at", "inertia", "c"])
+
+    spark = df.sparkSession
+    tasks = min(len(plans), max(1, spark.sparkContext.defaultParallelism))
+    found = {r["at"]: r for r in spark.range(0, len(plans), 1, tasks).mapInPandas(
+        run, "at long, inertia double, c array<double>").collect()}
+    kept, places = [], set()
+    for at, (k, start, seed, book) in enumerate(plans):
+        best = min(found[i].inertia for i, plan in enumerate(plans) if plan[0] == k and plan[3] == book)
+        C = np.array(found[at].c).reshape(k, -1)
+        place = (k, book, *np.round(np.sort(C.ravel()) / (largest or 1.0), 7).tolist())
+        if found[at].inertia <= best * HOPELESS and place not in places:
+            places.add(place)
+            kept.append(_Start(k, start, seed, book, C.tolist()))
+    return kept
 
 
 def fit_kmeans(df: DataFrame, features, ks=(4,), n_starts: int = 15, seed: int = 42,
@@ -192,65 +240,62 @@ def fit_kmeans(df: DataFrame, features, ks=(4,), n_starts: int = 15, seed: int =
 
     Returns {k: best KMeansModel}. All models share each data pass.
     """
-    features = list(features)
-    ks = sorted(set(int(k) for k in ks))
-    starts = list(range(n_starts))
-    df = df.select(row_id, *features)
-    shifts = _magnitude_shifts(df, features)
-    sequences = _seed_centres(df, features, starts, max(ks), seed, row_id)
-    models = {}  # model id -> state
-    for k in ks:
-        for s in starts:
-            models[len(models)] = {"k": k, "start": s, "centroids": [list(c) for c in sequences[s][:k]],
-                                   "iterations": 0, "converged": False, "sizes": [0] * k,
-                                   "inertia": None}
-    while True:
-        active = [m for m, st in models.items() if not st["converged"] and st["iterations"] < max_iter]
-        if not active:
-            break
-        stats = _lloyd_pass(df, features, {m: models[m]["centroids"] for m in active}, shifts, row_id)
-        emptied = {m: models[m]["centroids"] for m in active if len(stats[m][1]) < models[m]["k"]}
+    plans = [(k, s, seed, 0) for k in sorted({int(k) for k in ks}) for s in range(n_starts)]
+    return {k: model for (k, _book), model in _fit(df, list(features), plans, (), max_iter, tol, row_id).items()}
+
+
+def fit_weighted(df: DataFrame, features, k: int, weights: dict[str, int], n_starts: int = 15,
+                 max_iter: int = 300, tol: float = 1e-10, row_id: str = "line_no") -> dict:
+    """Fit ``k`` centroids once for each column of ``weights``, which holds how often
+    each line counts (up to 255), with that column's seed. Returns {column: best
+    KMeansModel}; all fits share each data pass."""
+    names = list(weights)
+    plans = [(k, s, weights[name], book) for book, name in enumerate(names) for s in range(n_starts)]
+    found = _fit(df, list(features), plans, names, max_iter, tol, row_id)
+    return {names[book]: model for (_k, book), model in found.items()}
+
+
+def _fit(df, features, plans, weights, max_iter, tol, row_id) -> dict:
+    """{(k, book): best KMeansModel} for plans (k, start, seed, book)."""
+    df = df.select(row_id, *features, *weights)
+    largest = _largest_values(df, features)
+    shifts = _magnitude_shifts(largest)
+    starts = dict(enumerate(_starts_from_summary(df, features, plans, max(largest), weights, max_iter)))
+
+    def look(active) -> dict:
+        counted = {m: weights[starts[m].book] for m in active} if weights else {}
+        stats = _lloyd_pass(df, features, {m: starts[m].centroids for m in active}, shifts, row_id, counted)
+        for m in active:
+            _sums, counts, starts[m].inertia = stats[m]
+            starts[m].sizes = [counts.get(j, 0) for j in range(starts[m].k)]
+        return stats
+
+    while active := [m for m, st in starts.items() if not st.converged and st.iterations < max_iter]:
+        stats = look(active)
+        emptied = {m: starts[m].centroids for m in active if len(stats[m][1]) < starts[m].k}
         farthest = _farthest_rows(df, features, emptied, row_id) if emptied else {}
         for m in active:
-            st = models[m]
-            sums, counts, inertia = stats[m]
-            new = []
-            moved = False
-            for j, old in enumerate(st["centroids"]):
-                if counts.get(j, 0) > 0:
-                    c = [math.ldexp(v / (counts[j] * SUM_SCALE), e) for v, e in zip(sums[j], shifts)]
-                else:
-                    c = farthest.get(m, old)
-                if any(abs(a - b) > tol * max(1.0, abs(b)) for a, b in zip(c, old)):
-                    moved = True
-                new.append(c)
-            st["sizes"] = [counts.get(j, 0) for j in range(st["k"])]
-            st["inertia"] = inertia
-            st["iterations"] += 1
-            st["centroids"] = new
-            if not moved:
-                st["converged"] = True
+            st, (sums, counts, _inertia) = starts[m], stats[m]
+            new = [[math.ldexp(v / (counts[j] * SUM_SCALE), e) for v, e in zip(sums[j], shifts)]
+                   if counts.get(j) else farthest.get(m, old) for j, old in enumerate(st.centroids)]
+            st.converged = not any(abs(a - b) > tol * max(1.0, abs(b))
+                                   for c, old in zip(new, st.centroids) for a, b in zip(c, old))
+            st.centroids = new
+            st.iterations += 1
     # Models stopped by max_iter hold centroids one update ahead of their
     # sizes and inertia; refresh those with one more pass.
-    stale = [m for m, st in models.items() if not st["converged"]]
-    if stale:
-        stats = _lloyd_pass(df, features, {m: models[m]["centroids"] for m in stale}, shifts, row_id)
-        for m in stale:
-            _sums, counts, inertia = stats[m]
-            models[m]["sizes"] = [counts.get(j, 0) for j in range(models[m]["k"])]
-            models[m]["inertia"] = inertia
+    if stale := [m for m, st in starts.items() if not st.converged]:
+        look(stale)
     best = {}
-    for m in sorted(models):
-        st = models[m]
-        cur = best.get(st["k"])
+    for st in starts.values():
+        cur = best.get((st.k, st.book))
         # Inertia is a floating-point sum whose last bits depend on how rows
         # are split into tasks; starts within that noise count as tied, and
         # the lower start wins.
-        if cur is None or st["inertia"] < cur.inertia - 1e-9 * max(1.0, abs(cur.inertia)):
-            best[st["k"]] = KMeansModel(features=features, centroids=st["centroids"],
-                                        sizes=st["sizes"], inertia=st["inertia"],
-                                        iterations=st["iterations"], start=st["start"],
-                                        seed=seed, converged=st["converged"])
+        if cur is None or st.inertia < cur.inertia - 1e-9 * max(1.0, abs(cur.inertia)):
+            best[st.k, st.book] = KMeansModel(
+                features=features, centroids=st.centroids, sizes=st.sizes, inertia=st.inertia,
+                iterations=st.iterations, start=st.number, seed=st.seed, converged=st.converged)
     return best
 
 
@@ -278,12 +323,16 @@ PIECE_BITS = 40
 PIECE = (1 << PIECE_BITS) - 1
 
 
-def _magnitude_shifts(df, features) -> list[int]:
-    """How often each feature must be halved for its sums to be exact."""
+def _largest_values(df, features) -> list[float]:
     largest = df.agg(*[F.max(F.abs(f)).alias(f) for f in features]).first()
     if any(v is not None and math.isinf(v) for v in largest):
         raise ValueError("features must be finite")
-    return [max(0, math.frexp(v or 0.0)[1] - MAGNITUDE_BITS) for v in largest]
+    return [v or 0.0 for v in largest]
+
+
+def _magnitude_shifts(largest: list[float]) -> list[int]:
+    """How often each feature must be halved for its sums to be exact."""
+    return [max(0, math.frexp(v)[1] - MAGNITUDE_BITS) for v in largest]
 
 
 def _exact_parts(X):
@@ -314,12 +363,11 @@ def _nearest(cols, C):
 
 
 def _blocks(batches, features, row_id):
-    """(ids, features) arrays of at most BLOCK_ROWS rows each."""
+    """(ids, features, whole block) of at most BLOCK_ROWS rows each."""
     for b in batches:
-        X = b[list(features)].to_numpy(dtype=np.float64)
-        ids = b[row_id].to_numpy(dtype=np.int64)
-        for at in range(0, len(X), BLOCK_ROWS):
-            yield ids[at:at + BLOCK_ROWS], X[at:at + BLOCK_ROWS]
+        for at in range(0, len(b), BLOCK_ROWS):
+            block = b.iloc[at:at + BLOCK_ROWS]
+            yield block[row_id].to_numpy(dtype=np.int64), block[list(features)].to_numpy(dtype=np.float64), block
 
 
 def _columns(X):
@@ -327,14 +375,15 @@ def _columns(X):
 
 
 def _lloyd_pass(df, features, centroids_by_model: dict, shifts: list[int],
-                row_id: str = "line_no") -> dict:
+                row_id: str = "line_no", weights: dict | None = None) -> dict:
     """One pass over the data for every model at once.
 
     Each task labels its rows under every model (nearest centroid, ties to the
     smaller number) and emits, per (model, cluster), the count, the summed squared
     distance and the exact fixed-point coordinate sums. Spark adds these partial
     rows up. Returns {model: (sums, counts, inertia)}, sums in SUM_SCALE units of
-    the features halved ``shifts`` times.
+    the features halved ``shifts`` times. A model with a column in ``weights`` counts
+    each row as often as that says.
     """
     d = len(features)
     cents = {m: np.asarray(c, dtype=np.float64) for m, c in centroids_by_model.items()}
@@ -345,14 +394,16 @@ def _lloyd_pass(df, features, centroids_by_model: dict, shifts: list[int],
         counts = {m: np.zeros(len(C), np.int64) for m, C in cents.items()}
         spread = {m: np.zeros(len(C)) for m, C in cents.items()}
         parts = {m: np.zeros((len(C), 3 * d), np.int64) for m, C in cents.items()}
-        for _ids, X in _blocks(batches, features, row_id):
+        for _ids, X, block in _blocks(batches, features, row_id):
             A, B = _exact_parts(np.ldexp(X, -np.array(shifts)))
             P = np.concatenate([A >> LOW_BITS, A & LOW31, B], axis=1).astype(np.float64)
             cols = _columns(X)
             for m, C in cents.items():
                 lab, d2 = _nearest(cols, C)
                 member = (lab == np.arange(len(C))[:, None]).astype(np.float64)
-                counts[m] += np.bincount(lab, minlength=len(C))
+                if weights:
+                    member *= block[weights[m]].to_numpy(dtype=np.float64)
+                counts[m] += member.sum(axis=1).astype(np.int64)
                 spread[m] += member @ d2
                 parts[m] += (member @ P).astype(np.int64)
         rows = []
@@ -388,7 +439,7 @@ def _farthest_rows(df, features, centroids_by_model: dict, row_id: str = "line_n
 
     def partial(batches):
         best = {}
-        for ids, X in _blocks(batches, features, row_id):
+        for ids, X, _block in _blocks(batches, features, row_id):
             cols = _columns(X)
             for m, C in cents.items():
                 _lab, d2 = _nearest(cols, C)
