@@ -3,6 +3,9 @@
 Low-quality documents go, one document of each near-duplicate group stays,
 documents that hold benchmark passages go, secrets are masked, and what is left
 is encoded.
+
+Every stage judges rows, not ids: null and repeated ids are like any others, an
+empty table stays empty, and columns beyond those of the documents are kept.
 """
 
 from __future__ import annotations
@@ -11,10 +14,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbook.llm import bpe, decontamination, quality, secrets, simhash
+from riskbook.llm.graph import stored
 from riskbook.llm.tables import read_documents, read_table
 from riskbook.session import fresh_work_dir
 
 
+#: Names a row within a stage.
+ROW = "_corpus_row"
+
+
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row. Stored, since a row must keep its number
+    when the stage reads it again."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def without_rows(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """``rows`` but for those whose numbers ``gone`` lists in ``doc_id``. The list is
+    stored, so Spark knows its size and shuffles no texts if it is small."""
+    listed = stored(gone.select(F.col("doc_id").alias(ROW)), "gone")
+    return rows.join(listed, ROW, "left_anti").drop(ROW)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules, learnt from the labels, accept."""
     model = quality.learn_quality(docs, read_table(spark, data_dir, "labels"))
@@ -23,16 +44,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each SimHash group."""
-    groups = simhash.near_duplicate_groups(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document, the first row, of each SimHash group. Texts without words are one group."""
+    rows = numbered_rows(docs)
+    groups = simhash.near_duplicate_groups(rows.select(F.col(ROW).alias("doc_id"), "text"))
+    return without_rows(rows, groups.where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a benchmark passage."""
-    found = decontamination.contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered_rows(docs)
+    found = decontamination.contamination(
+        rows.select(F.col(ROW).alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    return without_rows(rows, found.where("n_hit > 0"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

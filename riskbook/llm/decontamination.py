@@ -131,7 +131,8 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFra
 
     ``n_hit`` counts the words inside any occurrence of a window, each once.
     Null and empty texts have no words and no hits. A repeated row is returned
-    as often as it comes. An empty benchmark hits nothing. Items that share a
+    as often as it comes. Rows that share a doc_id, null included, count as one
+    document in ``n_hit`` and ``item_ids``. An empty benchmark hits nothing. Items that share a
     window are all listed. Null item ids are left out of the list.
     """
     hits, lengths = find_passages(docs, items, width)
@@ -146,7 +147,9 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFra
     named = hits.select("doc_id", "passage").distinct().join(
         item_windows(items, width).select("item_id", "passage"), "passage").groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
-    return lengths.join(counts.join(named, "doc_id"), "doc_id", "left").select(
+    hit = counts.withColumnRenamed("doc_id", "_id").join(
+        named.withColumnRenamed("doc_id", "_named"), F.col("_id").eqNullSafe(F.col("_named")))
+    return lengths.join(hit, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
         "doc_id", F.col("n_words").cast("long"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
 

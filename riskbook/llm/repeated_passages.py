@@ -6,8 +6,9 @@ repeated passage and stays where it stands alone.
 
 Every unit of every text is normalised and hashed; equal digests are grouped
 over the whole corpus, the earliest ranked occurrence stays, and the others are
-cut out of their texts. What was removed is recorded by its original offsets,
-so a removal can be checked or undone.
+repeats. Repeats that follow one another make a passage, and passages of a least
+length are cut out: a sentence or two that documents share by chance stay. What was
+removed is recorded by its original offsets, so a removal can be checked or undone.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from riskbook.llm.tables import read_documents
 
 #: Fewer words are no unit by themselves: short lines recur by chance and carry little.
 LEAST_WORDS = 5
+#: Words of the shortest repeated passage that goes.
+LEAST_PASSAGE = 20
 SENTENCE_END = re.compile(r"[.!?\u2026][\"')\]\u00BB\u201D\u2019]*\s+")
 UNIT_TYPE = "array<struct<start:int,end:int,low:long,high:long>>"
 
@@ -90,61 +93,62 @@ def hashed_units(text: Column | str, by: str = "line", least_words: int = LEAST_
     return F.arrow_udf(units_batch, UNIT_TYPE, F.ArrowUDFType.SCALAR)(text)
 
 
-def disjoint_spans(spans: Column | str) -> Column:
-    """Sorted spans with overlapping ones made one; those that only touch stay apart."""
+def repeated_passages(text: str, repeats: list[tuple[int, int]], least_passage: int) -> list[tuple[int, int]]:
+    """Spans of the passages that sorted repeats make up: those that overlap, or with
+    only white space between them, belong together."""
+    passages = []
+    for start, end in repeats:
+        if passages and (start <= passages[-1][1] or text[passages[-1][1]:start].isspace()):
+            passages[-1][1] = max(passages[-1][1], end)
+        else:
+            passages.append([start, end])
+    return [(start, end) for start, end in passages if len(text[start:end].split()) >= least_passage]
 
-    def disjoint_batch(rows: pa.Array) -> pa.Array:
-        merged = []
-        for row in rows:
-            merged.append([])
-            for span in row.as_py():
-                if merged[-1] and span["start"] < merged[-1][-1]["end"]:
-                    merged[-1][-1]["end"] = max(merged[-1][-1]["end"], span["end"])
-                else:
-                    merged[-1].append(span)
-        return pa.array(merged, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
 
-    return F.arrow_udf(disjoint_batch, "array<struct<start:int,end:int>>", F.ArrowUDFType.SCALAR)(spans)
-
-
-def remove_repeated_units(docs: DataFrame, by: str = "line", least_words: int = LEAST_WORDS) -> DataFrame:
-    """doc_id, text without repeated units, and the removed spans of the original.
+def remove_repeated_units(docs: DataFrame, by: str = "line", least_words: int = LEAST_WORDS,
+                          least_passage: int = LEAST_PASSAGE) -> DataFrame:
+    """doc_id, text without repeated passages, and their spans in the original.
 
     The occurrence with the smallest doc_id, and in it the first, is kept; null
-    ids rank last. Null texts stay null and empty ones empty. Rows that share a
-    doc_id are one document: what repeats among them by offset stays in all.
+    ids rank last. A unit that overlaps the kept occurrence in its own text is no
+    repeat of it. Null texts stay null and empty ones empty. Different texts with the
+    same doc_id are different documents; equal rows are one and are treated alike.
     """
-    units = stored(docs.select("doc_id", F.explode(hashed_units("text", by, least_words)).alias("u"))
-                   .select("doc_id", "u.*"), "units")
-    rank = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("doc_id"),
-                    F.col("start").alias("start"))
+    own = F.xxhash64("text").alias("text_key")
+    units = stored(docs.select("doc_id", own, F.explode(hashed_units("text", by, least_words)).alias("u"))
+                   .select("doc_id", "text_key", "u.*"), "units")
+    rank = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key", "start", "end")
     # Minima and counts combine before the shuffle, so a line that a third of the
-    # corpus holds is a few rows here, and an equality join below.
-    first = units.groupBy("low", "high").agg(F.min(rank).alias("kept"), F.count("*").alias("n"))
-    repeats = units.join(first.where("n > 1"), ["low", "high"]).where(
-        ~(F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("start") == F.col("kept.start"))))
-    removed = repeats.groupBy("doc_id").agg(
-        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed")).select(
-        "doc_id", disjoint_spans("removed").alias("removed"))
+    # corpus holds is a few rows here. Stored, the repeated digests have a shuffle of
+    # their own in the join, which lets adaptive execution split such a line there.
+    first = stored(units.groupBy("low", "high").agg(F.min(rank).alias("kept"), F.count("*").alias("n"))
+                   .where("n > 1").drop("n"), "repeated")
+    same = F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("text_key") == F.col("kept.text_key"))
+    repeats = units.join(first, ["low", "high"]).where(~(same & (F.col("start") < F.col("kept.end"))))
+    spans = repeats.groupBy("doc_id", "text_key").agg(
+        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
     def cut_batch(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        left = []
-        for text, cuts in zip(texts, spans):
+        rows = []
+        for text, found in zip(texts, spans):
             text, at, parts = text.as_py(), 0, []
-            for cut in cuts.as_py() or ():
-                parts.append(text[at:cut["start"]])
-                at = cut["end"]
-            left.append("".join(parts) + text[at:] if parts else text)
-        return pa.array(left, pa.string())
-
-    cut = F.arrow_udf(cut_batch, "string", F.ArrowUDFType.SCALAR)
-    joined = docs.select("doc_id", "text").join(
-        removed.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    return joined.select("doc_id", cut("text", "removed").alias("text"), F.coalesce(
-        "removed", F.array().cast("array<struct<start:int,end:int>>")).alias("removed"))
+            removed = repeated_passages(text, [(s["start"], s["end"]) for s in found.as_py() or ()], least_passage)
+            for start, end in removed:
+                parts.append(text[at:start])
+                at = end
+            rows.append({"text": "".join(parts) + text[at:] if parts else text,
+                         "removed": [{"start": start, "end": end} for start, end in removed]})
+        return pa.array(rows, pa.struct([("text", pa.string()), ("removed", pa.list_(pa.struct(
+            [("start", pa.int32()), ("end", pa.int32())])))]))
+
+    cut = F.arrow_udf(cut_batch, "struct<text:string,removed:array<struct<start:int,end:int>>>", F.ArrowUDFType.SCALAR)
+    found = spans.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "spans")
+    joined = docs.select("doc_id", "text", own).join(
+        found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
+    return joined.select("doc_id", cut("text", "spans").alias("left")).select("doc_id", "left.text", "left.removed")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines and sentences that an earlier document holds."""
+    """Every document without the passages that an earlier document holds."""
     found = remove_repeated_units(read_documents(spark, data_dir))
     return found.withColumn("n_removed", F.size("removed").cast("long"))

@@ -1,13 +1,13 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-Documents with equal texts are linked. Everyone starts in a shard picked by hash.
-Groups that are large against a shard are seated first, each in as few shards as
-have room for it. In rounds, every other group then asks for the shard that holds
-most of its members and still has room for all of them, and each shard lets in
-what fits; the rounds end when every group has its place. Members of one group in
-one shard are interchangeable, so rounds work on counts: one row for each group,
-however large it is. Unlinked documents then fill the shards up, which leaves all
-counts equal or one apart.
+Documents with equal texts are linked. Everyone starts in a shard picked by hash. In
+rounds, every group asks for a shard that has room for all of it, the one with most
+of its members first, and each shard lets in what fits, larger groups before smaller
+ones. A group for which no shard has room any more is split over as few as can be.
+The rounds end when every group has its place, however few or many there are.
+Members of one group in one shard are interchangeable, so rounds work on counts: one
+row for each group, however large it is. Unlinked documents then fill the shards up,
+which leaves all counts equal or one apart.
 """
 
 from __future__ import annotations
@@ -20,13 +20,8 @@ from pyspark.sql import functions as F
 from riskbook.llm.graph import stored
 from riskbook.llm.tables import read_documents
 
-#: Groups with more than this part of a shard are seated first; there are at most
-#: ``LARGE`` of them for each shard.
-LARGE = 20
-#: So few groups are seated one by one instead of in a further round.
-FEW_GROUPS = 10_000
-#: Each shard lets groups in by so many batches.
-BATCHES = 1_024
+#: Groups of about one size ask each shard in so many batches.
+BATCHES = 64
 
 
 def numbered(rows: DataFrame, key: str, order: str, name: str) -> DataFrame:
@@ -51,67 +46,76 @@ def _by_shard(values: list) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
 
-def seat(groups: list, room: list[int], tight: bool = False) -> list[tuple[int, int, int]]:
-    """(link_key, shard, n) for groups (link_key, n, held), the largest first.
-
-    ``room`` is updated. A group that fits nowhere takes the roomiest shards whole
-    until its rest fits, which makes its shards as few as they can be. What fits
-    goes where most members are or, if ``tight``, where it leaves the least room.
-    """
+def split_over_shards(n: int, room: list[int]) -> list[tuple[int, int]]:
+    """(shard, members) for a group that no shard has room for: the roomiest shards take
+    what they can until the rest fits, which makes them as few as they can be. The rest
+    goes where it leaves the least room. ``room`` is updated."""
     places = []
-    for key, n, held in sorted(groups, key=lambda g: (-g[1], g[0])):
-        members = {} if tight else {h["shard"]: h["n"] for h in held}
-        while n:
-            fits = [s for s, free in enumerate(room) if free >= n]
-            shard = max(fits, key=lambda s: (members.get(s, 0), -room[s] if tight else room[s])) if fits \
-                else room.index(max(room))
-            placed = min(n, room[shard])
-            places.append((key, shard, placed))
-            room[shard] -= placed
-            n -= placed
+    while n:
+        fits = [s for s, free in enumerate(room) if free >= n]
+        shard = min(fits, key=room.__getitem__) if fits else room.index(max(room))
+        placed = min(n, room[shard])
+        places.append((shard, placed))
+        room[shard] -= placed
+        n -= placed
     return places
 
 
-def propagate(counts: DataFrame, quotas: list[int], few: int = FEW_GROUPS) -> tuple[DataFrame, list[int]]:
+def _asked_shard(room: list[int], turn: int) -> Column:
+    """The shard a group asks for, among those with room for all of it. In even turns
+    that is the one with most of its members; in odd turns, and for a group whose own
+    shards are full, chance decides, in proportion to room."""
+    free = _by_shard(room)
+    chance = lambda shard: (F.pmod(F.xxhash64("link_key", shard, F.lit(turn)), F.lit(1 << 30)) + 1) / F.lit(float(1 << 30))
+    shards = F.filter(_by_shard(list(range(len(room)))), lambda s: free[s] >= F.col("n"))
+    any_shard = F.array_min(F.transform(shards, lambda s: F.struct(
+        (-F.log(chance(s)) / free[s]).alias("wait"), s.alias("shard"))))["shard"]
+    if turn % 2:
+        return any_shard
+    own = F.array_max(F.transform(F.filter("held", lambda h: free[h.shard] >= F.col("n")), lambda h: F.struct(
+        h.n.alias("n"), F.xxhash64("link_key", h.shard).alias("tie"), h.shard.alias("shard"))))["shard"]
+    return F.coalesce(own, any_shard)
+
+
+def propagate(counts: DataFrame, quotas: list[int]) -> tuple[DataFrame, list[int]]:
     """Places (link_key, shard, n) of all groups, and the room they leave.
 
     ``counts`` has link_key, shard and n: where members start. No shard gets more
-    than its quota. A group is split only if no shard has room for all of it.
+    than its quota. A group is split only if no shard has room for all of it. There
+    are fewer such groups than shards at any time, since together they would need
+    more room than is left; only they and sums of batches come to the driver.
     """
-    spark, room, shards = counts.sparkSession, list(quotas), range(len(quotas))
+    spark, room = counts.sparkSession, list(quotas)
     schema = "link_key long, shard int, n long"
     groups = stored(counts.groupBy("link_key").agg(
         F.sum("n").alias("n"), F.collect_list(F.struct("n", "shard")).alias("held")), "groups")
-    large = F.col("n") * LARGE > max(quotas)
-    found = [spark.createDataFrame(seat(groups.where(large).collect(), room, tight=True), schema)]
-    groups, turn = groups.where(~large), 0
-    while groups.count() > few:
-        # Groups whose own shards are full spread over the others by their room.
-        ends = [sum(room[:s + 1]) for s in shards]
-        point = F.pmod(F.xxhash64("link_key", F.lit(turn)), F.lit(max(1, ends[-1])))
-        other = F.size(F.filter(_by_shard(ends), lambda end: end <= point))
-        free = _by_shard(room)
-        own = F.array_max(F.transform(
-            F.filter("held", lambda h: free[h.shard] >= F.col("n")),
-            lambda h: F.struct(h.n.alias("n"), F.xxhash64("link_key", h.shard).alias("tie"), h.shard.alias("shard"))))
-        asked = stored(groups.withColumn("shard", F.coalesce(own["shard"], other).cast("int")).withColumn(
-            "batch", F.pmod(F.xxhash64("link_key", F.lit(turn), F.lit("batch")), F.lit(BATCHES)).cast("int")), "asked")
+    found, turn = [spark.createDataFrame([], schema)], 0
+    while not groups.isEmpty():
+        too_large = F.col("n") > max(room)
+        split = sorted(groups.where(too_large).select("n", "link_key").collect(), reverse=True)
+        found.append(spark.createDataFrame(
+            [(key, shard, part) for n, key in split for shard, part in split_over_shards(n, room)], schema))
+        # Some shards filled up just now; groups that this leaves without one wait.
+        waiting = groups.where(~too_large)
+        size = F.floor(F.log2("n")).cast("int")
+        batch = F.pmod(F.xxhash64("link_key", F.lit(turn), F.lit("batch")), F.lit(BATCHES)).cast("int")
+        asked = stored(waiting.withColumns({
+            "shard": _asked_shard(room, turn).cast("int"), "size": size, "batch": batch}), "asked")
         let_in = []
-        for shard, batch, n in sorted(asked.groupBy("shard", "batch").agg(F.sum("n")).collect()):
-            if n <= room[shard]:
-                room[shard] -= n
-                let_in.append((shard, batch))
-        if not let_in:
-            break
-        passed = F.broadcast(spark.createDataFrame(let_in, "shard int, batch int"))
-        found.append(asked.join(passed, ["shard", "batch"], "left_semi").select("link_key", "shard", "n"))
-        groups = stored(asked.join(passed, ["shard", "batch"], "left_anti").select("link_key", "n", "held"), "groups")
+        sums = asked.where("shard is not null").groupBy("shard", "size", "batch").agg(F.sum("n").alias("n")).collect()
+        for row in sorted(sums, key=lambda r: (-r["size"], r.batch, r.shard)):
+            if row.n <= room[row.shard]:
+                room[row.shard] -= row.n
+                let_in.append((row.shard, row["size"], row.batch))
+        passed = F.broadcast(spark.createDataFrame(let_in, "shard int, size int, batch int"))
+        keys = ["shard", "size", "batch"]
+        found.append(asked.join(passed, keys, "left_semi").select("link_key", "shard", "n"))
+        groups = stored(asked.join(passed, keys, "left_anti").select("link_key", "n", "held"), "groups")
         turn += 1
-    found.append(spark.createDataFrame(seat(groups.collect(), room), schema))
     return reduce(DataFrame.unionByName, found), room
 
 
-def assign_shards(docs: DataFrame, shards: int = 16, few: int = FEW_GROUPS) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     """doc_id, size, text_crc32, shard and slot of every document.
 
     Shard counts differ by one at most, and slots run from 0 without a gap.
@@ -132,12 +136,13 @@ def assign_shards(docs: DataFrame, shards: int = 16, few: int = FEW_GROUPS) -> D
     members = Window.partitionBy("link_key")
     counts = stored(base.groupBy("link_key", F.col("start").alias("shard")).agg(F.count("*").alias("n")).withColumn(
         "all", F.sum("n").over(members)).where("all > 1").select("link_key", "shard", "n"), "members")
-    placed, free = propagate(counts, quotas, few)
+    placed, free = propagate(counts, quotas)
     places = placed.groupBy("link_key").agg(
         F.sort_array(F.collect_list(F.struct("n", "shard")), asc=False).alias("places"))
 
-    # Members take their group's places in turn; everyone else has none yet.
-    known = base.drop("start").withColumn("order", F.xxhash64("doc_id")).join(places, "link_key", "left")
+    # Members take their group's places in turn; everyone else has none yet. Stored, the
+    # rows lose their order by group, so that numbering spreads a large group over tasks.
+    known = stored(base.drop("start").join(places, "link_key", "left"), "known")
     linked = numbered(known.where("places is not null"), "link_key", "doc_id", "member")
     chosen = F.aggregate("places", F.struct(F.col("member").cast("long").alias("left"), F.lit(-1).alias("shard")),
                          lambda s, p: F.when(s.left < 0, s).otherwise(F.struct(
