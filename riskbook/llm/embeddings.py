@@ -33,9 +33,11 @@ SLACK = 1e-9
 
 
 def _usable(vector: Column) -> Column:
-    """Whether a vector has a direction: finite components, not all zero."""
+    """Whether a vector has a direction: finite components and a norm that is neither
+    zero nor beyond double precision."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+    square = F.aggregate(vector, F.lit(0.0), lambda s, x: s + x.cast("double") * x)
+    return F.coalesce(finite & (square > 0) & (square < float("inf")), F.lit(False))
 
 
 def close_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -135,11 +137,13 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
 
     Rows link at a cosine of ``threshold`` or more. Equal vectors are compared
     once and all count. Vectors that are null, empty or zero, or hold null or
-    non-finite components, link with nothing and form their own component, as do
-    vectors of different sizes between each other. Repeated rows are returned as
+    non-finite components, link with nothing and form their own component, as do rows
+    without a vec_id, vectors too short or too long for double precision, and vectors
+    of different sizes between each other. Repeated rows are returned as
     often as they come, each linked with the others.
     """
-    usable = vectors.select("vec_id", "embedding").withColumn("usable", _usable(F.col("embedding")))
+    usable = vectors.select("vec_id", "embedding").withColumn(
+        "usable", F.col("vec_id").isNotNull() & _usable(F.col("embedding")))
     distinct = stored(usable.where("usable").groupBy("embedding").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors")
     found = None
