@@ -9,8 +9,12 @@ side's row count. Two kinds of hot key remain on the left side:
   row a spread-out placeholder key and a flag the right side never carries, so
   they are spread by hash and still match nothing.
 * a non-null key holding a large share of lines (a placeholder debtor code).
-  Adaptive execution's skew-join handling splits that partition and replicates
-  the single matching right-side row, so it needs no code here.
+  Adaptive execution splits a skewed partition only between two plain shuffles. The
+  output of an aggregation is partitioned by its key already and would join without
+  one, so the right side is stored first. Its size is then known: a small one is
+  broadcast and the lines are not shuffled at all; against a large one, both sides
+  have a shuffle of their own, and the hot partition is split and meets a copy of
+  its single right-side row in every part.
 """
 
 from __future__ import annotations
@@ -18,13 +22,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskbook.session import stored
+
 
 def left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str | None = None,
               spread_by: str = "line_no", buckets: int = 1 << 16) -> DataFrame:
     """Left equi-join on one key, spreading null left keys over ``buckets`` hashes.
 
-    ``right`` must hold at most one row per key. The right key column is
-    dropped from the result when its name differs from the left key.
+    ``right`` must hold at most one row per key; it is computed and stored at once. The
+    right key column is dropped from the result when its name differs from the left key.
     """
     right_key = right_key or left_key
     lk = F.col(left_key)
@@ -36,6 +42,6 @@ def left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str |
                 .withColumn("__rp", F.lit(True)))
     if right_key in left.columns or right_key != left_key:
         rhs = rhs.drop(right_key)
-    joined = lhs.join(rhs, (F.col("__lk") == F.col("__rk")) & (F.col("__lp") == F.col("__rp")),
+    joined = lhs.join(stored(rhs, "join-side"), (F.col("__lk") == F.col("__rk")) & (F.col("__lp") == F.col("__rp")),
                       "left")
     return joined.drop("__lk", "__lp", "__rk", "__rp")
