@@ -9,12 +9,17 @@ reduced to one partial row per task before any shuffle.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskbook.functions.parsing import percent
 from riskbook.functions.ratings import rating_code
 from riskbook.operators.joins import left_join
+from riskbook.session import stored
 
 # ---------------------------------------------------------------------------
 # Bureau-only reports
@@ -96,18 +101,41 @@ def lenders_per_debtor_approx(bureau: DataFrame) -> DataFrame:
                                        F.sum("n").alias("n_lines"))
 
 
+def _fewer_counters(ids: np.ndarray, counts: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
+    """Counters of equal ids added up, and at most ``keep`` of them: the largest one too
+    many is taken off all, so each loses as much as ``keep`` others do."""
+    ids, at = np.unique(ids, return_inverse=True)
+    counts = np.bincount(at, counts, minlength=len(ids)).astype(np.int64)
+    if len(ids) > keep:
+        counts = counts - np.partition(counts, len(counts) - keep - 1)[len(counts) - keep - 1]
+    return ids[counts > 0], counts[counts > 0]
+
+
 def frequent_debtors(bureau: DataFrame, share: float = 0.001, slack: float = 0.0005) -> DataFrame:
     """Debtor ids holding at least ``share`` of the identified lines.
 
-    One pass over the report: per-id counts are combined map-side, so a hot
-    id costs one partial row per task. Ids are kept from the midpoint between
-    ``share - slack`` and ``share``, so every id at or above ``share`` is
-    listed and none below ``share - slack``; counts are exact.
+    One pass over the report: every task keeps ``4 / slack`` counters, however many
+    debtors there are, and the counters of all tasks add up. An estimate is at most
+    ``slack / 4`` of all lines too low and never too high. Ids are kept from the
+    midpoint between ``share - slack`` and ``share``, so every id at or above
+    ``share`` is listed and none below ``share - slack``.
     """
-    counts = (bureau.where(F.col("Sbs_id").isNotNull())
-                    .groupBy("Sbs_id").agg(F.count(F.lit(1)).alias("n_lines_est")))
-    total = counts.agg(F.sum("n_lines_est")).scalar()
-    return counts.where(F.col("n_lines_est") >= F.lit(share - slack / 2.0) * total)
+    keep = math.ceil(4 / slack)
+
+    def count(batches):
+        ids, counts, seen = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
+        for batch in batches:
+            new = batch["Sbs_id"].to_numpy(zero_copy_only=False)
+            seen += len(new)
+            ids, counts = _fewer_counters(np.concatenate([ids, new]), np.concatenate([counts, np.ones(len(new))]), keep)
+        yield pa.RecordBatch.from_arrays([pa.array([*ids.tolist(), None], pa.int64()),
+                                          pa.array([*counts.tolist(), seen], pa.int64())], ["Sbs_id", "n"])
+
+    counters = stored(bureau.select("Sbs_id").where(F.col("Sbs_id").isNotNull()).mapInArrow(
+        count, "Sbs_id long, n long"), "frequent")
+    total = counters.where("Sbs_id is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    return counters.where("Sbs_id is not null").groupBy("Sbs_id").agg(F.sum("n").alias("n_lines_est")).where(
+        F.col("n_lines_est") >= F.lit((share - slack / 2.0) * total))
 
 
 def late_lines(bureau: DataFrame) -> DataFrame:

@@ -31,6 +31,16 @@ def test_lenders_per_debtor_count_each_lender_once(spark):
     assert [tuple(r) for r in found] == [(1, 2, 4)]
 
 
+def test_frequent_debtors_among_many(spark):
+    """Few counters over many more debtors: two hold a twelfth each, the others a line or two."""
+    rows = spark.range(0, 12_000, 1, 5).selectExpr(
+        "CASE WHEN id % 12 = 0 THEN 7 WHEN id % 12 = 5 THEN NULL WHEN id % 12 = 9 THEN 8 ELSE id % 7001 + 100 END AS Sbs_id")
+    found = {r.Sbs_id: r.n_lines_est for r in bureau.frequent_debtors(rows, share=0.05, slack=0.04).collect()}
+    assert set(found) == {7, 8}
+    assert all(1000 - 0.01 * 11_000 <= n <= 1000 for n in found.values())
+    assert bureau.frequent_debtors(rows.limit(0)).count() == 0
+
+
 def test_segment_sizes_count_lines(spark):
     rows = spark.createDataFrame([(i, i % 3) for i in range(8)], "line_no long, cluster int")
     sizes = {r[0]: r[1] for r in seg.segment_sizes(rows).collect()}
