@@ -142,13 +142,16 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
                   key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
+def _batch_spans(texts: pa.Array) -> list[list[tuple[str, int, int]]]:
+    hit = pc.fill_null(pc.match_substring_regex(texts, TRIGGER), False).to_pylist()
+    return [find_secrets(texts[i].as_py()) if is_hit else [] for i, is_hit in enumerate(hit)]
+
+
 def secret_spans(text: Column | str) -> Column:
     """array<struct<kind, start, end>> for a text column; empty for null."""
 
     def spans_batch(texts: pa.Array) -> pa.Array:
-        hit = pc.fill_null(pc.match_substring_regex(texts, TRIGGER), False).to_pylist()
-        found = [[dict(zip(("kind", "start", "end"), span)) for span in find_secrets(texts[i].as_py())]
-                 if is_hit else [] for i, is_hit in enumerate(hit)]
+        found = [[dict(zip(("kind", "start", "end"), span)) for span in spans] for spans in _batch_spans(texts)]
         return pa.array(found, pa.list_(pa.struct(
             [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
 
@@ -167,22 +170,23 @@ def scan_documents(docs: DataFrame) -> DataFrame:
 def redact_documents(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``.
 
-    Overlapping spans become one mark. Only texts with secrets change.
+    Overlapping spans become one mark. Only texts with secrets change. One function
+    finds and masks them, so that a task needs one Python worker.
     """
 
-    def redact_batch(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def redact_batch(texts: pa.Array) -> pa.Array:
         changed = []
-        for text, found in zip(texts, spans):
+        for text, spans in zip(texts, _batch_spans(texts)):
             text, at, parts = text.as_py(), 0, []
-            for span in found.as_py() or ():
-                if span["start"] >= at:
-                    parts += [text[at:span["start"]], mark]
-                at = max(at, span["end"])
+            for _kind, start, end in spans:
+                if start >= at:
+                    parts += [text[at:start], mark]
+                at = max(at, end)
             changed.append("".join(parts) + text[at:] if parts else text)
         return pa.array(changed, pa.string())
 
     redact = F.arrow_udf(redact_batch, "string", F.ArrowUDFType.SCALAR)
-    return docs.withColumn("text", redact("text", secret_spans("text")))
+    return docs.withColumn("text", redact("text"))
 
 
 def _listed(spans: Column) -> Column:
