@@ -172,8 +172,3 @@ def approx_clip_bounds(df: DataFrame, clipped=WINSOR_VARS, lower_q: float = 0.01
                  F.col(f"b{i}")[1].alias("upper"), F.col(f"m{i}").alias("max_before"))
         for i, c in enumerate(clipped)]))
     return wide.select(rows.alias("r")).select("r.feature", "r.lower", "r.upper", "r.max_before")
-
-
-def stats_frame(spark: SparkSession, rows: list, schema: str) -> DataFrame:
-    """A small report DataFrame from fitted statistics (bounded by the feature count)."""
-    return spark.createDataFrame(rows, schema)

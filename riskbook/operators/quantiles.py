@@ -146,12 +146,6 @@ def _pick_ranks(df: DataFrame, columns, targets) -> dict:
             if (t, lo) in value and (t, hi) in value}
 
 
-def quantile_rows(df: DataFrame, columns, probs, accuracy: int = DEFAULT_ACCURACY) -> list:
-    """``exact_quantiles`` as a list of (column, p, value) tuples."""
-    q = exact_quantiles(df, columns, probs, accuracy)
-    return [(c, float(p), q[(c, float(p))]) for c in columns for p in probs]
-
-
 def approx_quantiles(df: DataFrame, columns, probs, rank_error: float = 0.001) -> DataFrame:
     """One-pass approximate quantiles whose rank lies within ``rank_error * n``.
 
