@@ -11,6 +11,8 @@ fails on any value that does not fit, and audited from the table itself.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -208,9 +210,11 @@ FROM loans l LEFT JOIN per_customer c ON l.Cliente_id = c.Cliente_id
 """
 
 
-def build_segment_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 22-column segment reporting table, one row per loan line."""
-    fit = sg.fit_segmentation(spark, data_dir)
+def build_segment_mart(spark: SparkSession, data_dir: str,
+                       reported_before: datetime | None = None) -> DataFrame:
+    """The 22-column segment reporting table, one row per loan line; from the bureau
+    lines reported before a time, where one is given."""
+    fit = sg.fit_segmentation(spark, data_dir, reported_before=reported_before)
     assigned = km.assign(fit.prepared, fit.model).select("line_no", "cluster")
     return mart_from(fit.loans, fit.bureau, assigned, read_segment_labels(spark, data_dir))
 
@@ -234,9 +238,7 @@ def load_table(spark: SparkSession, staged: str, table: str, schema_ddl: str = M
     """Load staged text into a catalog table under a fixed schema, replacing it.
 
     The header is skipped and columns bind by position to the schema; the
-    parser fails on any value that does not fit its column type. The new copy is
-    complete before the table is pointed at it, so a load that fails or stops
-    leaves the table as it was, and a repeated load finds nothing in its way.
+    parser fails on any value that does not fit its column type.
     """
     df = (spark.read.schema(schema_ddl)
                .option("header", True).option("mode", "FAILFAST").option("escape", '"')
@@ -244,6 +246,16 @@ def load_table(spark: SparkSession, staged: str, table: str, schema_ddl: str = M
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .option("multiLine", True)
                .csv(staged))
+    return replace_table(df, table)
+
+
+def replace_table(df: DataFrame, table: str) -> DataFrame:
+    """Make ``df`` the content of a catalog table, which ``df`` may read itself.
+
+    The new copy is complete before the table is pointed at it, so a load that fails
+    or stops leaves the table as it was, and a repeated load finds nothing in its way.
+    """
+    spark = df.sparkSession
     copy = fresh_work_dir(spark, f"table-{table}")
     df.write.parquet(copy)
     if spark.catalog.tableExists(table):

@@ -16,6 +16,7 @@ are small and can be saved and reloaded to label new extracts alike.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,12 +73,17 @@ def _key(spark, data_dir, *params):
             *params)
 
 
-def prepare_features(spark: SparkSession, data_dir: str) -> SegmentationFit:
-    """Typed inputs, the checkpointed feature matrix and the fitted preparation."""
-    key = _key(spark, data_dir, "prep")
+def prepare_features(spark: SparkSession, data_dir: str,
+                     reported_before: datetime | None = None) -> SegmentationFit:
+    """Typed inputs, the checkpointed feature matrix and the fitted preparation.
+
+    With ``reported_before``, only bureau lines reported before that time count."""
+    key = _key(spark, data_dir, "prep", reported_before)
     if key not in _FITS:
         loans = typed_loans(spark, data_dir)
         bureau = typed_bureau(spark, data_dir)
+        if reported_before is not None:
+            bureau = bureau.where(F.col("Fecha_Reporte") < F.lit(reported_before))
         matrix = checkpoint(spread_for_cores(feature_matrix(loans, bureau), "line_no")).persist()
         prep = fit_preparation(matrix)
         prepared = prep.transform(matrix).persist()
@@ -86,15 +92,16 @@ def prepare_features(spark: SparkSession, data_dir: str) -> SegmentationFit:
 
 
 def fit_segmentation(spark: SparkSession, data_dir: str, k: int = FINAL_K, seed: int = SEED,
-                     n_starts: int = FINAL_STARTS, max_iter: int = FINAL_MAX_ITER) -> SegmentationFit:
+                     n_starts: int = FINAL_STARTS, max_iter: int = FINAL_MAX_ITER,
+                     reported_before: datetime | None = None) -> SegmentationFit:
     """Prepared features plus the final k-means model (best of ``n_starts``).
 
     A fit numbers its segments arbitrarily, so they are renumbered by their shares
     of arrears, write-offs and litigation: the label table's names then fit them.
     """
-    key = _key(spark, data_dir, "fit", k, seed, n_starts, max_iter)
+    key = _key(spark, data_dir, "fit", k, seed, n_starts, max_iter, reported_before)
     if key not in _FITS:
-        base = prepare_features(spark, data_dir)
+        base = prepare_features(spark, data_dir, reported_before)
         model = km.fit_kmeans(base.prepared, FEATURES, ks=[k], n_starts=n_starts, seed=seed,
                               max_iter=max_iter)[k]
         labels = seg.match_labels(segment_risk(base, model).collect())
