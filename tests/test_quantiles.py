@@ -75,3 +75,22 @@ def test_round_half_even_fixture(spark):
     from riskbook.functions import round_half_even
     df = spark.createDataFrame([(0.125,), (1.015,), (0.545,)], "x double")
     assert [r[0] for r in df.select(round_half_even("x", 2)).collect()] == [0.12, 1.01, 0.55]
+
+
+def test_values_at_ranks_are_exact_whatever_the_sample_holds(spark, monkeypatch):
+    from riskbook.operators import quantiles
+
+    df = spark.range(5000).selectExpr("cast(pmod(id * 7919, 5000) as double) AS a",
+                                      "if(id % 3 = 0, null, cast(id % 4 as double)) AS b").persist()
+    ranks = {"a": {0, 1, 49, 2500, 4998, 4999}, "b": {0, 1666, 3332}}
+    for rows in (40, 100_000):
+        monkeypatch.setattr(quantiles, "BRACKET_ROWS", rows)
+        seen = quantiles.value_ranges(df, ["a", "b"])
+        assert (seen.rows, seen.counts) == (5000, {"a": 5000, "b": 3333})
+        b = sorted(i % 4 for i in range(5000) if i % 3)
+        assert quantiles.values_at_ranks(df, seen, ranks) == {
+            **{("a", r): float(r) for r in ranks["a"]}, **{("b", r): float(b[r]) for r in ranks["b"]}}
+        # A sample that leads nowhere near the values only costs a second look.
+        seen.sample["a"] = seen.sample["a"] * 0 + 17.5
+        assert quantiles.values_at_ranks(df, seen, {"a": {2500}}) == {("a", 2500): 2500.0}
+    df.unpersist()
