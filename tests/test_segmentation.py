@@ -170,3 +170,18 @@ def test_an_emptied_cluster_moves_to_the_farthest_row(spark):
     stats = km._lloyd_pass(df, ["x"], centroids, [0])
     assert [stats[m][1] for m in (0, 1)] == [{0: 5}, {0: 5}]
     assert km._farthest_rows(df, ["x"], centroids) == {0: [50.0], 1: [0.0]}
+
+
+def test_a_look_at_the_borders_gives_the_sums_of_a_pass_over_all_lines(spark):
+    df, pts, centres = _blobs(spark, seed=9)
+    before = {0: (centres + 0.4).tolist(), 1: [[1.0, 1.0], [8.0, 3.0]]}
+    near = {m: (np.array(C) + [0.05, -0.03]).tolist() for m, C in before.items()}
+    features, shifts = ["x", "y"], [0, 0]
+    border = km._border(df, features, before, {0: 0.1, 1: 0.1}, km._lloyd_pass(df, features, before, shifts),
+                        shifts, "line_no", {})
+    assert 0 < border.lines.count() < len(pts) / 4
+    everywhere = km._lloyd_pass(df, features, near, shifts)
+    found = border.look(near)
+    assert {m: r[:2] for m, r in found.items()} == {m: r[:2] for m, r in everywhere.items()}
+    # Centroids that went further need all lines again.
+    assert list(border.look({0: near[0], 1: [[1.0, 1.0], [8.0, 3.2]]})) == [0]
