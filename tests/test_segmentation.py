@@ -185,3 +185,19 @@ def test_a_look_at_the_borders_gives_the_sums_of_a_pass_over_all_lines(spark):
     assert {m: r[:2] for m, r in found.items()} == {m: r[:2] for m, r in everywhere.items()}
     # Centroids that went further need all lines again.
     assert list(border.look({0: near[0], 1: [[1.0, 1.0], [8.0, 3.2]]})) == [0]
+
+
+def test_book_silhouette_scores_close_rows_together(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    pts = np.concatenate([c + rng.normal(size=(1000, 2)) for c in ([0, 0], [9, 0])])
+    df = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(pts)],
+                               "line_no long, x double, y double").persist()
+    model = km.KMeansModel(["x", "y"], [[0.0, 0.0], [9.0, 0.0]], [1000, 1000], 0.0, 1, 0, 1, True)
+    monkeypatch.setattr(km, "SUMMARY_CELLS", 100)
+    want, _, _ = _brute_scores(pts, (pts[:, 0] > 4.5).astype(int))
+    cells = km.gridded(df, ["x", "y"], float(np.abs(pts).max())).select("g0", "g1").distinct().count()
+    assert cells <= 100
+    r = scoring.book_silhouette(df, scoring.scoring_sample(df, 400, 3), model, ["x", "y"]).first()
+    assert (r.n_lines, r.n_reference) == (2000, 400)
+    assert 0 < r.error < 0.05 and abs(r.silhouette - want.mean()) <= r.error
+    df.unpersist()
