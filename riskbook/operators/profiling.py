@@ -298,9 +298,10 @@ def unparseable_counts(raw: DataFrame, table_name: str, cols) -> DataFrame:
         x = F.col(c)
         aggs += [F.count_if(x.isNull()).alias(f"z{i}"),
                  F.count_if(x.isin(*NA_TOKENS)).alias(f"t{i}"),
-                 F.count_if(is_unreadable_number(c)).alias(f"u{i}"),
                  F.count(parse_number(c)).alias(f"v{i}")]
-    wide = raw.agg(*aggs)
+    # What is neither missing nor a number is unreadable, so each value is read once.
+    wide = raw.agg(F.count(F.lit(1)).alias("n"), *aggs).withColumns({
+        f"u{i}": F.col("n") - F.col(f"z{i}") - F.col(f"t{i}") - F.col(f"v{i}") for i in range(len(cols))})
     rows = [F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("columna"),
                      F.col(f"z{i}").alias("n_null"), F.col(f"t{i}").alias("n_na_token"),
                      F.col(f"u{i}").alias("n_unreadable"), F.col(f"v{i}").alias("n_valid"))
