@@ -44,25 +44,12 @@ def extract_shapes(tables: dict, widths: dict | None = None) -> DataFrame:
 def quality_report(typed: DataFrame, approx: bool = False, rsd: float = 0.01) -> DataFrame:
     """Per column: type, null count, null share (2 dp) and distinct non-null values.
 
-    Exact counts come from ``_exact_column_counts``. With ``approx`` one
-    aggregation covers every column and the distinct counts come from
-    HyperLogLog++ sketches.
+    Exact counts come from ``_exact_column_counts``, and with ``approx`` estimates
+    within ``rsd`` (relative standard deviation) from ``_estimated_column_counts``.
     """
     cols = typed.columns
     types = dict(typed.dtypes)
-    if approx:
-        aggs = [F.count(F.lit(1)).alias("__n")]
-        for i, c in enumerate(cols):
-            aggs.append(F.count_if(F.col(c).isNull()).alias(f"z{i}"))
-            aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"u{i}"))
-        stack = F.explode(F.array(*[
-            F.struct(F.lit(i).alias("idx"), F.col(f"z{i}").alias("nulos"),
-                     F.col(f"u{i}").alias("unicos"))
-            for i in range(len(cols))]))
-        per_column = typed.agg(*aggs).select("__n", stack.alias("r")).select(
-            "r.idx", "r.nulos", "r.unicos", "__n")
-    else:
-        per_column = _exact_column_counts(typed)
+    per_column = _estimated_column_counts(typed, rsd) if approx else _exact_column_counts(typed)
     names = typed.sparkSession.createDataFrame(
         [(i, c, types[c]) for i, c in enumerate(cols)], "idx int, columna string, tipo string")
     unicos = "unicos_approx" if approx else "unicos"
@@ -75,6 +62,24 @@ def quality_report(typed: DataFrame, approx: bool = False, rsd: float = 0.01) ->
                          F.coalesce(F.col("unicos"), F.lit(0)).cast("bigint").alias(unicos)))
 
 
+def _estimated_column_counts(typed: DataFrame, rsd: float) -> DataFrame:
+    """(idx, nulos, unicos, __n) per column of ``typed``, in one pass.
+
+    Each value becomes one narrow (column index, value) row, and each task keeps one
+    small set of sketches for every column. With aggregates for every column of a wide
+    row instead, Spark would update tens of thousands of buffer fields in one go.
+    """
+    of_kind = {"double": "d", "bigint": "w"}
+    entries = [F.struct(F.lit(i).alias("idx"), *[
+        (F.col(c) if of_kind.get(kind, "t") == name else F.lit(None)).cast(to).alias(name)
+        for name, to in (("t", "string"), ("d", "double"), ("w", "bigint"))])
+        for i, (c, kind) in enumerate(typed.dtypes)]
+    return typed.select(F.inline(F.array(*entries))).groupBy("idx").agg(
+        F.count_if(F.col("t").isNull() & F.col("d").isNull() & F.col("w").isNull()).alias("nulos"),
+        F.greatest(*[F.approx_count_distinct(v, rsd) for v in "tdw"]).alias("unicos"),
+        F.count(F.lit(1)).alias("__n"))
+
+
 def _exact_column_counts(typed: DataFrame) -> DataFrame:
     """(idx, nulos, unicos, __n) per column of ``typed``, in one pass.
 

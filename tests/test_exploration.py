@@ -2,7 +2,9 @@
 tables and on the odd copy (nulls, repeated rows, repeated keys)."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from riskbook.operators.profiling import quality_report
 from riskbook.plans import exploration as ex
 from tests.helpers import assert_same_rows, duck
 
@@ -103,3 +105,17 @@ def test_approx_quality_distinct_within_five_percent(spark, odd_dir):
     for c, e in exact.items():
         assert approx[c].nulos == e.nulos
         assert abs(approx[c].unicos_approx - e.unicos) <= 0.05 * e.unicos
+
+
+def test_estimates_for_wide_tables_do_not_aggregate_every_column(spark):
+    wide = spark.range(3000).select(*[(F.col("id") % (70 * i + 1)).alias(f"c{i}") for i in range(40)],
+                                    F.lit(None).cast("string").alias("none"))
+    report = quality_report(wide, approx=True)
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("approx_count_distinct(") <= 3  # one for each kind of value
+    found = {r.columna: (r.nulos, r.unicos_approx) for r in report.collect()}
+    assert found.pop("none") == (3000, 0)
+    assert len(found) == 40
+    for i in range(40):
+        nulls, estimate = found[f"c{i}"]
+        assert nulls == 0 and abs(estimate - (70 * i + 1)) <= 0.05 * (70 * i + 1)
