@@ -23,7 +23,6 @@ from array import array
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +31,7 @@ from riskbook.llm.tables import read_documents
 
 NEVER = 1 << 40
 #: Words, and pairs of tokens, that one worker remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 #: Characters outside blocks whose letters, digits and case pairs have long been
 #: settled (Latin, Greek, Cyrillic, general punctuation, currency, arrows, kana,
 #: common Han). Texts that hold any are split by the library's own tables, as are
@@ -232,21 +231,8 @@ def encode(text: Column | str, vocabulary: str | None = None) -> Column:
 def spell(ids: Column | str, names: list[str | None]) -> Column:
     """The names of an array of ids, joined by single spaces. Null ids give
     null; numbers without a name are skipped."""
-
-    def spell_batch(lists: pa.Array) -> pa.Array:
-        table, flat = pa.array(names, pa.string()), lists.flatten()
-        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(table)))
-        words = table.take(pc.if_else(known, flat, None))
-        offsets = np.zeros(len(lists) + 1, np.int32)
-        np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False),
-                  out=offsets[1:])
-        if words.null_count:
-            kept = np.concatenate([[0], np.cumsum(words.is_valid().to_numpy(zero_copy_only=False))])
-            offsets, words = kept[offsets].astype(np.int32), words.drop_null()
-        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), words), " ")
-        return pc.if_else(lists.is_valid(), joined, None) if lists.null_count else joined
-
-    return F.arrow_udf(spell_batch, "string", F.ArrowUDFType.SCALAR)(ids)
+    table = F.from_json(F.lit(json.dumps(names)), "array<string>")
+    return F.array_join(F.transform(ids, lambda i: F.get(table, i)), " ")
 
 
 def decode(ids: Column | str, vocabulary: str | None = None) -> Column:
@@ -278,9 +264,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of the
     text they decode to, by which two encoders can be compared."""
     encoded = encode_documents(read_documents(spark, data_dir).select("doc_id", "text"))
-    decimals = [str(i) for i in range(1 << 17)]
     return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(spell("token_ids", decimals), 256).alias("ids_sha256"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(decode("token_ids"), 256).alias("decoded_sha256"))
