@@ -187,6 +187,31 @@ def test_a_look_at_the_borders_gives_the_sums_of_a_pass_over_all_lines(spark):
     assert list(border.look({0: near[0], 1: [[1.0, 1.0], [8.0, 3.2]]})) == [0]
 
 
+def test_a_slow_fit_draws_narrower_borders_inside_wide_ones(spark, monkeypatch):
+    pts = np.random.default_rng(4).uniform(size=(4000, 2))  # no groups, so centroids creep
+    df = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(pts)],
+                               "line_no long, x double, y double").repartition(2).persist()
+    monkeypatch.setattr(km, "SUMMARY_CELLS", 60)
+    monkeypatch.setattr(km, "FEW_LINES", 50)
+    around, drawn, border = [], [], km._border
+
+    def counted(lines, *rest):
+        found = border(lines, *rest)
+        around.append(lines.count())
+        drawn.append(found.lines.count())
+        return found
+
+    monkeypatch.setattr(km, "_border", counted)
+    model = km.fit_kmeans(df, ["x", "y"], ks=[5], n_starts=1, seed=3)[5]
+    inside = [(a, n) for a, n in zip(around, drawn) if a < len(pts)]
+    assert inside and all(n < a / 2 for a, n in inside)
+    # The fit rests where a pass over all points leaves it.
+    label = ((pts[:, None] - np.array(model.centroids)) ** 2).sum(axis=2).argmin(axis=1)
+    assert model.converged and model.sizes == np.bincount(label).tolist()
+    np.testing.assert_allclose(model.centroids, [pts[label == j].mean(axis=0) for j in range(5)], atol=1e-9)
+    df.unpersist()
+
+
 def test_book_silhouette_scores_close_rows_together(spark, monkeypatch):
     rng = np.random.default_rng(6)
     pts = np.concatenate([c + rng.normal(size=(1000, 2)) for c in ([0, 0], [9, 0])])
