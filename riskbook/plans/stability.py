@@ -17,6 +17,10 @@ from riskbook.plans import segmentation as sg
 from riskbook.session import stored
 
 RUNS = 10
+#: A draw takes a line once on average, and as often as this many bits can tell with a
+#: chance below 1e-80.
+COUNT_BITS = 6
+DRAWS_PER_WORD = 10
 
 
 def resampled(lines: DataFrame, seeds: dict[str, int], key: str = "line_no") -> DataFrame:
@@ -29,10 +33,17 @@ def resampled(lines: DataFrame, seeds: dict[str, int], key: str = "line_no") ->
     if not total:
         return lines.select("*", *[F.lit(0).cast("long").alias(name) for name in seeds])
     names = list(seeds)
-    picks = F.array(*[F.struct(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(total)).alias("_place"), F.lit(run).alias("run"))
+    # The counts of several draws share a whole number, so that little is shuffled.
+    word = lambda run: f"_w{run // DRAWS_PER_WORD}"
+    shift = lambda run: COUNT_BITS * (run % DRAWS_PER_WORD)
+    words = sorted({word(run) for run in range(len(names))})
+    picks = F.array(*[F.struct(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(total)).alias("_place"), *[
+        F.lit(1 << shift(run) if w == word(run) else 0).cast("long").alias(w) for w in words])
                       for run, seed in enumerate(seeds.values())])
     drawn = lines.sparkSession.range(total).select(F.inline(picks)).groupBy("_place").agg(
-        *[F.count_if(F.col("run") == run).alias(name) for run, name in enumerate(names)])
+        *[F.sum(w).alias(w) for w in words]).select("_place", *[
+            F.shiftright(word(run), shift(run)).bitwiseAND(F.lit((1 << COUNT_BITS) - 1)).alias(name)
+            for run, name in enumerate(names)])
     placed = numbered(lines, [key], "_place")
     return placed.join(drawn, "_place", "left").drop("_place").fillna(0, names)
 
@@ -62,11 +73,7 @@ def refit_agreement(prepared: DataFrame, final: km.KMeansModel, features, seeds:
     columns = {f"drawn_{run}": seed for run, seed in seeds.items()}
     book = stored(resampled(prepared.select("line_no", *features), columns), "resampled")
     models = km.fit_weighted(book, features, final.k, columns, n_starts, max_iter)
-    label = lambda model: km.nearest(features, model.centroids).getField("j").cast("int")
-    labels = [F.struct(F.lit(run).cast("int").alias("run"), label(models[name]).alias("refit_cluster"))
-              for run, name in zip(seeds, columns)]
-    shared = book.select(label(final).alias("cluster"), F.inline(F.array(*labels))).groupBy(
-        "run", "cluster", "refit_cluster").agg(F.count("*").alias("n_lines"))
+    shared = km.shared_lines(book, final, {run: models[name] for run, name in zip(seeds, columns)})
     return adjusted_rand(shared, "run", "cluster", "refit_cluster", "n_lines")
 
 

@@ -23,6 +23,15 @@ def test_a_resample_draws_as_many_lines_and_not_by_partition(spark):
     assert stability.resampled(lines.limit(0), {"a": 1}).count() == 0
 
 
+def test_each_of_many_draws_is_counted_apart(spark):
+    lines = spark.range(200).withColumnRenamed("id", "line_no")
+    seeds = {f"d{i}": i for i in range(13)}
+    together = {r.line_no: r.asDict() for r in stability.resampled(lines, seeds).collect()}
+    for name in ("d0", "d9", "d10", "d12"):
+        alone = {r.line_no: r[name] for r in stability.resampled(lines, {name: seeds[name]}).collect()}
+        assert {n: r[name] for n, r in together.items()} == alone and sum(alone.values()) == 200
+
+
 def test_weights_count_like_repeated_rows(spark):
     random = np.random.default_rng(8)
     points = np.concatenate([random.normal(size=(80, 2)), random.normal(size=(50, 2)) + 6])
