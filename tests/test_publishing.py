@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskbook.plans import publishing as pub
-from riskbook.session import fresh_work_dir
+from riskbook.session import COMPILED_BYTES, compiled, fresh_work_dir
 from riskbook.sources.extracts import read_segment_labels, typed_loans
 from tests.helpers import assert_same_rows, duck
 
@@ -89,3 +89,12 @@ def test_segments_are_numbered_as_the_label_table_names_them(spark, small_dir):
     assert sorted(r.label for r in rows) == [0, 1, 2, 3]
     assert all(r.cluster == r.label and r.cluster_nombre == names[r.label] for r in rows)
     assert sum(r.n_lines for r in rows) == typed_loans(spark, small_dir).count()
+
+
+def test_tables_are_written_with_code_that_gets_compiled(spark):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    with pytest.raises(ValueError), compiled(spark):
+        assert spark.conf.get(name) == COMPILED_BYTES
+        raise ValueError
+    assert spark.conf.get(name) == before
