@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from riskbook.operators.bureau import first_per_customer, worst_rating_by_debtor
 from riskbook.operators.joins import left_join
+from riskbook.plans import segmentation as sg
 from riskbook.plans.publishing import build_segment_mart, replace_table
 from riskbook.session import stored
-from riskbook.sources.extracts import TYPED_BUREAU_CTE, TYPED_LOANS_CTE, typed_bureau, typed_loans
+from riskbook.sources.extracts import TYPED_BUREAU_CTE, TYPED_LOANS_CTE
 
 #: Bureau lines reported from this time on came after the table was published.
 REPORT_CLOSE = datetime(2024, 12, 1, tzinfo=timezone.utc)
@@ -60,9 +61,9 @@ def refresh_mart_ratings(spark: SparkSession, data_dir: str, table: str = RATED_
     """Publish the segment table from the bureau lines reported in time, apply the late
     ones, and list the customers whose worst rating changed."""
     replace_table(build_segment_mart(spark, data_dir, reported_before=REPORT_CLOSE), table)
-    bureau = typed_bureau(spark, data_dir)
-    in_time = F.coalesce(F.col("Fecha_Reporte") < F.lit(REPORT_CLOSE), F.lit(False))
-    return apply_late_lines(table, typed_loans(spark, data_dir), bureau, bureau.where(~in_time))
+    lines = sg.prepare_features(spark, data_dir, REPORT_CLOSE).matrix
+    ratings = sg.debtor_ratings(spark, data_dir, REPORT_CLOSE)
+    return apply_late_lines(table, lines, ratings, ratings.where("late"))
 
 
 # Customers whose worst rating differs between the lines reported in time and all lines.

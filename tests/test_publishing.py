@@ -98,3 +98,8 @@ def test_tables_are_written_with_code_that_gets_compiled(spark):
         assert spark.conf.get(name) == COMPILED_BYTES
         raise ValueError
     assert spark.conf.get(name) == before
+
+
+def test_mart_joins_whole_lines_once_by_customer(spark, small_dir):
+    plan = pub.build_segment_mart(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == 2  # with the customers' ratings and the segment names

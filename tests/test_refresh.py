@@ -2,7 +2,7 @@
 
 import pytest
 
-from riskbook.operators.bureau import customer_worst_rating
+from riskbook.operators.bureau import bureau_features, customer_worst_rating, worst_ratings
 from riskbook.plans import refresh
 from riskbook.plans.publishing import build_segment_mart
 from riskbook.sources.extracts import typed_bureau, typed_loans
@@ -23,3 +23,9 @@ def test_late_lines_update_ratings_alone(spark, folder, request):
     for row in table.select("Cliente", "Peor_Calificacion_Rcc").distinct().collect():
         assert row.Peor_Calificacion_Rcc == whole.get(row.Cliente, 0)
     assert refresh.apply_late_lines("refresh_test", loans, bureau, bureau).isEmpty()
+
+
+def test_worst_ratings_take_the_place_of_the_report(spark, odd_dir):
+    bureau = typed_bureau(spark, odd_dir)
+    want = bureau_features(bureau).select("Sbs_id", "Peor_Calificacion_Rcc")
+    assert_same_rows(bureau_features(worst_ratings(bureau)), want.toPandas())
